@@ -62,6 +62,9 @@ def batting_line_current_job(spark: SparkSession, folder: str, cfg: ReportConfig
     return batting.batting_line(roster_pitches(clean_pitches(current), cfg))
 
 
+BATTING_LINE_CURRENT_SQL = S.line_sql("rp", "batter", feed="current_pitches")
+
+
 def batting_line_by_hand_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return splits.by_hand(load_roster_pitches(spark, folder, cfg), cfg)
 

@@ -26,12 +26,21 @@ def _clean_select() -> str:
     return ",\n    ".join(cols)
 
 
-def clean_cte(team: str = "HLC_FOX") -> str:
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in PITCH_COLUMNS if c not in ("pitch_uid", "received_at"))
+
+CURRENT_PITCHES_CTE = f"""current_pitches AS (
+  SELECT * FROM pitches
+  QUALIFY row_number() OVER (PARTITION BY pitch_uid ORDER BY received_at DESC NULLS LAST, {_TIE_ORDER}) = 1
+)"""
+
+
+def clean_cte(team: str = "HLC_FOX", source: str = "pitches") -> str:
     """CTEs ``clean`` (cleaned pitches), ``roster`` (team's batter names) and ``rp`` (roster pitches)."""
-    return f"""clean AS (
+    prefix = CURRENT_PITCHES_CTE + ",\n" if source == "current_pitches" else ""
+    return f"""{prefix}clean AS (
   SELECT
     {_clean_select()}
-  FROM pitches
+  FROM {source}
   WHERE pitch_type IS NOT NULL AND pitch_type <> 'NA' AND pitch_type <> 'Undefined'
 ),
 roster AS (
@@ -120,9 +129,11 @@ def rates_sql() -> str:
 LINE_COLS = "pa, ab, h, singles, doubles, triples, hr, so, bb, hbp"
 
 
-def line_sql(source: str, keys: str, extra_ctes: str = "", team: str = "HLC_FOX", where: str = "TRUE") -> str:
+def line_sql(
+    source: str, keys: str, extra_ctes: str = "", team: str = "HLC_FOX", where: str = "TRUE", feed: str = "pitches"
+) -> str:
     """A full batting line per ``keys`` over relation ``source`` (a CTE name)."""
-    ctes = clean_cte(team) + (",\n" + extra_ctes if extra_ctes else "")
+    ctes = clean_cte(team, feed) + (",\n" + extra_ctes if extra_ctes else "")
     return f"""WITH {ctes},
 counts AS (
   SELECT {keys},
