@@ -1,12 +1,13 @@
 """A Parquet table kept as numbered snapshots, so a merge can be retried after a crash without loss.
 
-Each merge writes the next snapshot folder ``v=<n>`` in full; Spark's job commit leaves a ``_SUCCESS`` marker,
+Each merge writes the next snapshot folder ``v=<n>.<attempt>`` in full; Spark's job commit leaves a ``_SUCCESS`` marker,
 and readers take the newest folder that has one. A merge that dies midway leaves a folder without the marker,
 which readers ignore and the next merge skips over. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,29 +32,36 @@ class VersionedTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+            number = name[len(_PREFIX):].split(".")[0]
+            if status.isDirectory() and name.startswith(_PREFIX) and number.isdigit():
                 complete = fs.exists(status.getPath().suffix("/_SUCCESS"))
-                found.append((int(name[len(_PREFIX):]), bool(complete)))
+                found.append((int(number), bool(complete), name))
         return sorted(found)
 
-    def latest_version(self) -> int | None:
-        complete = [v for v, ok in self._snapshot_dirs() if ok]
+    def _latest(self) -> tuple[int, str] | None:
+        complete = [(v, name) for v, ok, name in self._snapshot_dirs() if ok]
         return complete[-1] if complete else None
 
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:06d}"
+    def latest_version(self) -> int | None:
+        latest = self._latest()
+        return latest[0] if latest else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest_version() if version is None else version
-        if v is None:
+    def read(self) -> DataFrame:
+        latest = self._latest()
+        if latest is None:
             raise FileNotFoundError(f"no complete snapshot under {self.path}")
-        return self.spark.read.parquet(self.snapshot_path(v))
+        return self.spark.read.parquet(f"{self.path}/{latest[1]}")
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot and return its number."""
-        dirs = self._snapshot_dirs()
-        version = (dirs[-1][0] + 1) if dirs else 1
-        df.write.mode("errorifexists").parquet(self.snapshot_path(version))
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as snapshot ``version`` (default: the next number) and return the number.
+
+        Each attempt gets its own folder, so a retried write never touches an earlier attempt's files.
+        """
+        if version is None:
+            dirs = self._snapshot_dirs()
+            version = (dirs[-1][0] + 1) if dirs else 1
+        folder = f"{self.path}/{_PREFIX}{version:012d}.{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(folder)
         return version
 
     def merge(
