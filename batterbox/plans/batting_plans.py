@@ -190,7 +190,9 @@ SELECT batter, game_uid, games_in_window, h, ab, {S.rnd(S.div('h', 'ab'), 3)} AS
 def league_leaders_job(spark: SparkSession, folder: str, top: int = 20, min_pa: int = 50) -> DataFrame:
     """Top batters of the whole feed by OPS among those with enough plate appearances."""
     clean = load_clean(spark, folder).filter(F.col("batter").isNotNull())
-    lines = batting.batting_line(clean).filter((F.col("pa") >= min_pa) & F.col("ops").isNotNull())
+    # OPS is present exactly when both denominators are non-zero; filtering on the counts keeps the rounding
+    # expressions out of the pushed-down predicate.
+    lines = batting.batting_line(clean).filter((F.col("pa") >= min_pa) & (F.col("ab") > 0))
     order = [F.col("ops").desc(), F.col("batter").asc()]
     best = lines.orderBy(*order).limit(top)
     return best.select(
