@@ -5,7 +5,7 @@ All are row-level filters and projections of the roster's pitches; nothing shuff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batterbox import config as C
@@ -15,17 +15,30 @@ from batterbox.functions.geometry import field_x, field_y, in_view, mirrored_x
 from batterbox.functions.text import is_in, lookup, not_in, one_place_label
 
 
-def bip_points(df: DataFrame) -> DataFrame:
-    """Ball-in-play chart points: unmirrored location, result, pitch type and colour.
-
-    The filter is an exclusion list, so missing and empty results pass and a ball in play is not required;
-    steal attempts pass only on a whiff or an unfieldable foul.
-    """
+def bip_keep() -> Column:
+    """Pitches drawn on the ball-in-play chart. The filter is an exclusion list, so missing and empty results
+    pass and a ball in play is not required; steal attempts pass only on a whiff or an unfieldable foul."""
     result, call = F.col("play_result"), F.col("pitch_call")
-    keep = not_in(result, C.BIP_EXCLUDED_RESULTS) | (
-        is_in(call, C.BIP_SWING_CALLS) & not_in(result, ("Undefined",))
-    )
-    return df.filter(keep).select(
+    return not_in(result, C.BIP_EXCLUDED_RESULTS) | (is_in(call, C.BIP_SWING_CALLS) & not_in(result, ("Undefined",)))
+
+
+def spray_keep() -> Column:
+    """Pitches drawn on the spray chart: every result except the excluded ones; missing and '' pass."""
+    return not_in(F.col("play_result"), C.SPRAY_EXCLUDED_RESULTS)
+
+
+def zone_panels(cfg: ReportConfig = DEFAULT) -> list[tuple[str, Column]]:
+    """The zone charts a pitch is drawn on, as (panel, condition) pairs."""
+    panels = [("avg", flags.outcome_pitch()), ("whiff", flags.grid_swing())]
+    for hand in cfg.hands:
+        panels.append((hand.lower(), flags.seen_pitch() & (F.col("pitcher_throws") == F.lit(hand))))
+    return panels
+
+
+def bip_points(df: DataFrame) -> DataFrame:
+    """Ball-in-play chart points: unmirrored location, result, pitch type and colour."""
+    result = F.col("play_result")
+    return df.filter(bip_keep()).select(
         "pitch_uid", "batter",
         F.col("plate_side").alias("x"), F.col("plate_height").alias("y"),
         "play_result", "pitch_type", lookup(result, C.BIP_COLORS).alias("color"),
@@ -35,9 +48,8 @@ def bip_points(df: DataFrame) -> DataFrame:
 def spray_points(df: DataFrame) -> DataFrame:
     """Spray chart points: field coordinates from bearing and distance, exit-speed label and colour."""
     result = F.col("play_result")
-    keep = not_in(result, C.SPRAY_EXCLUDED_RESULTS)
     bearing, distance = F.col("bearing"), F.col("distance")
-    return df.filter(keep).select(
+    return df.filter(spray_keep()).select(
         "pitch_uid", "batter", "play_result",
         field_x(bearing, distance).alias("hc_x"), field_y(bearing, distance).alias("hc_y"),
         one_place_label(F.col("exit_speed")).alias("ev_label"),
@@ -47,11 +59,7 @@ def spray_points(df: DataFrame) -> DataFrame:
 
 def zone_points(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Dots of the four zone charts: one row per pitch and panel it is drawn on, mirrored, unclipped."""
-    panels = [F.when(flags.outcome_pitch(), F.lit("avg")), F.when(flags.grid_swing(), F.lit("whiff"))]
-    for hand in cfg.hands:
-        panels.append(
-            F.when(flags.seen_pitch() & (F.col("pitcher_throws") == F.lit(hand)), F.lit(hand.lower()))
-        )
+    panels = [F.when(cond, F.lit(name)) for name, cond in zone_panels(cfg)]
     tagged = df.select(
         "pitch_uid", "batter", F.explode(F.array_compact(F.array(*panels))).alias("panel"),
         mirrored_x().alias("x"), F.col("plate_height").alias("y"),

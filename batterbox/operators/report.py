@@ -58,44 +58,50 @@ def chart_points(rp: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
 def report_bundle(rp: DataFrame, roster: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One nested record per rostered batter with a pitch: every bounded panel of the report.
 
-    Each panel is aggregated per batter (map-side combined) before the joins, so the joins only see a handful
-    of rows per batter.
+    Two aggregations build it. One pass groups the roster's pitches by batter and computes, side by side, the
+    batting-line counters, the swing and contact counts, all cell counters of the four grids and the point
+    counts; the record's panels are then projections of that wide row (the heat scale uses array functions on
+    the row, no window). The pitch-type table needs its own grouping by batter and type. Both combine map-side,
+    so the joins at the end see one or a few rows per batter.
     """
-    names = report_names(roster)
-    line = batting.batting_line(rp).select("batter", F.struct(*LINE_FIELDS).alias("batting_line"))
-    overall = discipline.overall_stats(rp, cfg).select("batter", F.struct(*PROFILE_FIELDS).alias("overall"))
+    flagged = zones.zone_flags(rp, cfg)
+    point_aggs = [
+        F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_pts_{name}") for name, cond in points.zone_panels(cfg)
+    ]
+    wide = flagged.groupBy("batter").agg(
+        *batting.counting_aggs(),
+        *discipline.profile_aggs(cfg),
+        *zones.avg_aggs(cfg), *zones.whiff_aggs(cfg), *zones.share_aggs(cfg),
+        *point_aggs,
+        F.count_if(points.bip_keep()).alias("_pts_bip"),
+        F.count_if(points.spray_keep()).alias("_pts_spray"),
+    )
+    with_rates = batting.add_rates(wide)
+    grids = F.flatten(F.array(*[zones.scale_panel(p) for p in zones.heat_panels(cfg)]))
+    zone_points = sum((F.col(f"_pts_{name}") for name, _ in points.zone_panels(cfg)), F.lit(0))
+    panels = with_rates.select(
+        "batter",
+        F.struct(*LINE_FIELDS).alias("batting_line"),
+        F.struct(*discipline.profile_rates()).alias("overall"),
+        grids.alias("grids"),
+        F.struct(
+            zone_points.cast("bigint").alias("zone"), F.col("_pts_bip").alias("bip"),
+            F.col("_pts_spray").alias("spray"),
+        ).alias("point_counts"),
+    )
     types = discipline.pitch_type_stats(rp, cfg).groupBy("batter").agg(
         F.sort_array(F.collect_list(F.struct(
             "row_order", "pitch_type", "pitch_pct", "batting_avg", *PROFILE_FIELDS
         ))).alias("pitch_types")
     )
-    avg, whiff, share = zones.zone_avg(rp, cfg=cfg), zones.zone_whiff(rp, cfg=cfg), zones.zone_share(rp, cfg=cfg)
-    grids = zones.heat_scale(avg, whiff, share, cfg).groupBy("batter").agg(
-        F.sort_array(F.collect_list(F.struct(
-            "panel", "x_bin", "y_bin", "value", "midpoint", "fill_pos", "label"
-        ))).alias("grids")
-    )
-    counts = chart_points(rp, cfg).groupBy("batter").agg(
-        F.count_if(F.col("chart") == "zone").alias("zone_points"),
-        F.count_if(F.col("chart") == "bip").alias("bip_points"),
-        F.count_if(F.col("chart") == "spray").alias("spray_points"),
-    )
     return (
-        line.join(names, "batter", "inner")
-        .join(overall, "batter", "left")
+        panels.join(report_names(roster), "batter", "inner")
         .join(types, "batter", "left")
-        .join(grids, "batter", "left")
-        .join(counts, "batter", "left")
         .select(
             "batter", "display_name", "title", "file_name", "file_key", "collides",
             "batting_line", "overall",
             F.coalesce(F.col("pitch_types"), F.array().cast(types.schema["pitch_types"].dataType)).alias("pitch_types"),
-            "grids",
-            F.struct(
-                F.coalesce(F.col("zone_points"), F.lit(0)).alias("zone"),
-                F.coalesce(F.col("bip_points"), F.lit(0)).alias("bip"),
-                F.coalesce(F.col("spray_points"), F.lit(0)).alias("spray"),
-            ).alias("point_counts"),
+            "grids", "point_counts",
         )
     )
 

@@ -27,3 +27,24 @@ def test_records_round_trip(spark, scratch_dir):
         assert here.filter(here.chart == "bip").count() == counts["bip"]
         assert r["batting_line"]["pa"] >= r["batting_line"]["ab"]
         assert r["batting_line"]["h"] == sum(r["batting_line"][k] for k in ("singles", "doubles", "triples", "hr"))
+
+
+def test_record_panels_equal_the_tables(spark):
+    from batterbox.operators import discipline, zones
+    from batterbox.plans import zone_plans, batting_plans
+
+    folder = os.path.join(data_root(), "odd")
+    records = report_plans.report_bundle_job(spark, folder).collect()
+    heat = {(r["batter"], r["panel"], r["x_bin"], r["y_bin"]): r for r in zone_plans.zone_heat_scale_job(spark, folder).collect()}
+    lines = {r["batter"]: r for r in batting_plans.batting_line_job(spark, folder).collect()}
+    overall = {r["batter"]: r for r in batting_plans.overall_stats_job(spark, folder).collect()}
+    assert {r["batter"] for r in records} == set(lines)
+    for rec in records:
+        assert rec["batting_line"].asDict() == {k: lines[rec["batter"]][k] for k in rec["batting_line"].asDict()}
+        assert rec["overall"].asDict() == {k: overall[rec["batter"]][k] for k in rec["overall"].asDict()}
+        assert len(rec["grids"]) == 36
+        for cell in rec["grids"]:
+            want = heat[(rec["batter"], cell["panel"], cell["x_bin"], cell["y_bin"])]
+            assert cell["value"] == want["value"] and cell["label"] == want["label"]
+            assert abs(cell["midpoint"] - want["midpoint"]) < 1e-9 and abs(cell["fill_pos"] - want["fill_pos"]) < 1e-9
+    del discipline, zones
