@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 def round_nearest(value: Column, digits: int) -> Column:
     """Round ``value`` to ``digits`` places by the nearer-of-floor-and-ceil rule; NULL stays NULL."""
-    scale = float(10 ** digits)
-    scaled = value * F.lit(scale)
+    return round_to_scale(value, F.lit(float(10 ** digits)))
+
+
+def round_to_scale(value: Column, scale: Column) -> Column:
+    """The same rule with the power of ten as a column (``1000.0`` for three places), so rows of one table can
+    round to different places with one expression."""
+    scaled = value * scale
     low_units = F.floor(scaled)
-    low = low_units / F.lit(scale)
-    high = F.ceil(scaled) / F.lit(scale)
+    low = low_units / scale
+    high = F.ceil(scaled) / scale
     below = value - low
     above = high - value
     return (

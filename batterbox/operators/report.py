@@ -18,6 +18,7 @@ from batterbox.operators import batting, discipline, points, zones
 
 LINE_FIELDS = batting.LINE_COLUMNS
 PROFILE_FIELDS = discipline.PROFILE_COLUMNS
+GRID_FIELDS = ("panel", "x_bin", "y_bin", "value", "midpoint", "fill_pos", "label")
 
 
 def report_names(roster: DataFrame) -> DataFrame:
@@ -60,9 +61,10 @@ def report_bundle(rp: DataFrame, roster: DataFrame, cfg: ReportConfig = DEFAULT)
 
     Two aggregations build it. One pass groups the roster's pitches by batter and computes, side by side, the
     batting-line counters, the swing and contact counts, all cell counters of the four grids and the point
-    counts; the record's panels are then projections of that wide row (the heat scale uses array functions on
-    the row, no window). The pitch-type table needs its own grouping by batter and type. Both combine map-side,
-    so the joins at the end see one or a few rows per batter.
+    counts; the record's panels are projections of that wide row. The heat maps unfold the same row into cells
+    and scale them with windows per batter and panel, which stay within the batter's partition, before the
+    cells are gathered back into the record. The pitch-type table needs its own grouping by batter and type.
+    Both groupings combine map-side, so the joins at the end see one or a few rows per batter.
     """
     flagged = zones.zone_flags(rp, cfg)
     point_aggs = [
@@ -77,13 +79,14 @@ def report_bundle(rp: DataFrame, roster: DataFrame, cfg: ReportConfig = DEFAULT)
         F.count_if(points.spray_keep()).alias("_pts_spray"),
     )
     with_rates = batting.add_rates(wide)
-    grids = F.flatten(F.array(*[zones.scale_panel(p) for p in zones.heat_panels(cfg)]))
+    grids = zones.scale_cells(zones.heat_cells(wide, cfg=cfg)).groupBy("batter").agg(
+        F.sort_array(F.collect_list(F.struct(*GRID_FIELDS))).alias("grids")
+    )
     zone_points = sum((F.col(f"_pts_{name}") for name, _ in points.zone_panels(cfg)), F.lit(0))
     panels = with_rates.select(
         "batter",
         F.struct(*LINE_FIELDS).alias("batting_line"),
         F.struct(*discipline.profile_rates()).alias("overall"),
-        grids.alias("grids"),
         F.struct(
             zone_points.cast("bigint").alias("zone"), F.col("_pts_bip").alias("bip"),
             F.col("_pts_spray").alias("spray"),
@@ -96,6 +99,7 @@ def report_bundle(rp: DataFrame, roster: DataFrame, cfg: ReportConfig = DEFAULT)
     )
     return (
         panels.join(report_names(roster), "batter", "inner")
+        .join(grids, "batter", "left")
         .join(types, "batter", "left")
         .select(
             "batter", "display_name", "title", "file_name", "file_key", "collides",

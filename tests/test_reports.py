@@ -30,8 +30,7 @@ def test_records_round_trip(spark, scratch_dir):
 
 
 def test_record_panels_equal_the_tables(spark):
-    from batterbox.operators import discipline, zones
-    from batterbox.plans import zone_plans, batting_plans
+    from batterbox.plans import batting_plans, zone_plans
 
     folder = os.path.join(data_root(), "odd")
     records = report_plans.report_bundle_job(spark, folder).collect()
@@ -47,4 +46,3 @@ def test_record_panels_equal_the_tables(spark):
             want = heat[(rec["batter"], cell["panel"], cell["x_bin"], cell["y_bin"])]
             assert cell["value"] == want["value"] and cell["label"] == want["label"]
             assert abs(cell["midpoint"] - want["midpoint"]) < 1e-9 and abs(cell["fill_pos"] - want["fill_pos"]) < 1e-9
-    del discipline, zones
