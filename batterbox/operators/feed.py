@@ -1,8 +1,8 @@
 """The re-sending pitch feed: current versions, exact repeats and corrections.
 
 The tracking feed delivers some rows twice unchanged and re-sends some pitches later with a changed result,
-hit type or exit speed. All three operators key on ``pitch_uid``, which is close to unique, so none of them
-has a hot key.
+hit type or exit speed. All three operators key on ``pitch_uid`` and combine map-side before each shuffle, so
+a pitch re-sent very many times (a hot key) reaches the exchange as one partial row per task, not as its copies.
 """
 
 from __future__ import annotations
@@ -35,14 +35,12 @@ def duplicate_pitches(rows: DataFrame) -> DataFrame:
 def pitch_corrections(rows: DataFrame) -> DataFrame:
     """Pitches with two or more distinct versions, and the columns whose values changed between them.
 
-    One hash exchange on ``pitch_uid`` serves both the row de-duplication and the per-pitch aggregate, since a
-    partitioning on ``pitch_uid`` also clusters every group of whole rows. A column counts as changed when its
-    versions differ, a NULL differing from a value.
+    Two groupings: whole rows (exact repeats collapse map-side, and the exchange spreads a pitch's versions by
+    their content), then versions per ``pitch_uid`` (again combined map-side, so each task ships one partial
+    row per pitch). A column counts as changed when its versions differ, a NULL differing from a value.
     """
     columns = rows.columns
-    distinct_rows = (
-        rows.repartition("pitch_uid").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    distinct_rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     compared = sorted(c for c in columns if c not in ("pitch_uid", "received_at"))
     aggs = [
         F.count(F.lit(1)).alias("versions"),
