@@ -90,3 +90,38 @@ def test_load_is_idempotent(spark, lines, scratch_dir):
     again = sorted(tuple(r) for r in loader.pitches().select("file_name", "line_no").collect())
     assert first == again and len(first) == 5
     assert loader.rejected().count() == 5
+
+
+def _write_files(folder, files):
+    for name, content in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write("".join(line + "\n" for line in content))
+
+
+def test_files_read_as_numbered_lines(spark, lines, scratch_dir):
+    from batterbox.sources.export_files import read_export_files
+
+    _write_files(scratch_dir, FILES)
+    got = read_export_files(spark, scratch_dir).selectExpr(
+        "regexp_extract(file_name, '[^/]+$', 0) AS file_name", "line_no", "line"
+    )
+    want = [(r["file_name"], r["line_no"], r["line"].removeprefix("\ufeff")) for r in lines.collect()]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def test_line_numbers_hold_across_many_splits(spark, scratch_dir):
+    from batterbox.sources.export_files import read_export_files
+
+    # A long made-up file, so that small splits cut it into many pieces read by different tasks.
+    big = {"long.csv": [HEADER] + [good(f"p{i}", ev=str(i)) for i in range(3000)], "short.csv": [HEADER, good("s1")]}
+    _write_files(scratch_dir, big)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = read_export_files(spark, scratch_dir, split_broadcast_rows=0)
+        assert got.rdd.getNumPartitions() > 10
+        rows = got.selectExpr("regexp_extract(file_name, '[^/]+$', 0) AS f", "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((name, i + 1, line) for name, content in big.items() for i, line in enumerate(content))
+    assert sorted(tuple(r) for r in rows) == want
