@@ -68,6 +68,20 @@ SPRAY_COLORS = {
 }
 
 
+# Column headers of the report's three tables, in display order: (our column, header as printed).
+LINE_HEADERS = (
+    ("pa", "PA"), ("ab", "AB"), ("h", "H"), ("singles", "1B"), ("doubles", "2B"), ("triples", "3B"), ("hr", "HR"),
+    ("so", "SO"), ("bb", "BB"), ("hbp", "HBP"), ("batting_avg", "AVG"), ("obp", "OBP"), ("slg", "SLG"),
+    ("ops", "OPS"),
+)
+PITCH_TYPE_HEADERS = (
+    ("pitch_type", "Pitch Type"), ("pitches", "Pitches"), ("pitch_pct", "Pitch%"), ("swing_pct", "Swing%"),
+    ("zone_swing_pct", "Zone Swing%"), ("whiff_pct", "Whiff%"), ("chase_pct", "Chase%"),
+    ("ground_ball_pct", "GroundBall%"), ("fly_ball_pct", "FlyBall%"), ("line_drive_pct", "LineDrive%"),
+    ("avg_ev", "Avg EV"), ("max_ev", "Max EV"), ("hard_hit_pct", "HardHit%"), ("batting_avg", "AVG"),
+)
+OVERALL_HEADERS = tuple(h for h in PITCH_TYPE_HEADERS if h[0] not in ("pitch_type", "pitch_pct", "batting_avg"))
+
 def _edges(lo: float, hi: float, bins: int) -> tuple[float, ...]:
     """Equal-width bin edges computed in double arithmetic as lo + i * ((hi - lo) / bins)."""
     step = (hi - lo) / bins

@@ -9,6 +9,8 @@ stored as a flat table keyed by batter next to the records instead of being coll
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,18 @@ def report_names(roster: DataFrame) -> DataFrame:
     return named.select("*", (same_file > 1).alias("collides"))
 
 
+def display_columns(table: DataFrame, headers: Sequence[tuple[str, str]], keys: Sequence[str] = ("batter",)
+                    ) -> DataFrame:
+    """A report table with its columns picked, ordered and renamed to the printed headers, keys first.
+
+    ``headers`` is one of :data:`~batterbox.config.LINE_HEADERS`, :data:`~batterbox.config.PITCH_TYPE_HEADERS`
+    or :data:`~batterbox.config.OVERALL_HEADERS`; a pitch-type table keeps ``row_order`` (most-seen type first)
+    so a reader can sort it the way the report does.
+    """
+    extra = [k for k in ("row_order",) if k in table.columns]
+    return table.select(*keys, *extra, *[F.col(c).alias(h) for c, h in headers])
+
+
 def chart_points(rp: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """All chart points of the report in one flat table: zone dots, ball-in-play points and spray points."""
     zone = points.zone_points(rp, cfg).select(

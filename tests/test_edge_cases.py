@@ -180,3 +180,21 @@ def test_report_names(rows, spark):
     assert names["Doe, Alex"]["file_name"] == "Alex Doe Hitting Report.pdf"
     assert names["Doe, Alex"]["file_key"] == "Doe_Alex"
     assert not any(r["collides"] for r in names.values())
+
+
+def test_display_headers(rows):
+    from batterbox.config import LINE_HEADERS, OVERALL_HEADERS, PITCH_TYPE_HEADERS
+    from batterbox.operators.report import display_columns
+
+    _, rp = rows
+    line = display_columns(batting.batting_line(rp), LINE_HEADERS)
+    assert line.columns == ["batter", "PA", "AB", "H", "1B", "2B", "3B", "HR", "SO", "BB", "HBP", "AVG", "OBP",
+                            "SLG", "OPS"]
+    types = display_columns(discipline.pitch_type_stats(rp, CFG), PITCH_TYPE_HEADERS)
+    assert types.columns[:4] == ["batter", "row_order", "Pitch Type", "Pitches"] and types.columns[-1] == "AVG"
+    overall = display_columns(discipline.overall_stats(rp, CFG), OVERALL_HEADERS)
+    assert overall.columns == ["batter", "Pitches", "Swing%", "Zone Swing%", "Whiff%", "Chase%", "GroundBall%",
+                               "FlyBall%", "LineDrive%", "Avg EV", "Max EV", "HardHit%"]
+    plain = {r["batter"]: r for r in discipline.overall_stats(rp, CFG).collect()}
+    for r in overall.collect():
+        assert r["Whiff%"] == plain[r["batter"]]["whiff_pct"] and r["Max EV"] == plain[r["batter"]]["max_ev"]
