@@ -120,3 +120,25 @@ def pitch_mix_by_hand(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return counts.select(
         "batter", "pitcher_throws", "pitch_type", "pitches", pct(F.col("pitches"), total).alias("share_pct")
     )
+
+
+def pitch_flags(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Every cleaned pitch tagged with the flags the report counts. Row-level and narrow: no shuffle.
+
+    ``in_zone``, ``chase`` and ``zone_swing`` are three-valued (NULL when a missing coordinate leaves the zone
+    undecided); every other flag is true or false.
+    """
+    return df.select(
+        "pitch_uid", "batter", "pitch_type",
+        flags.in_zone(cfg).alias("in_zone"),
+        flags.swing().alias("swing"),
+        flags.chase(cfg).alias("chase"),
+        flags.zone_swing(cfg).alias("zone_swing"),
+        flags.hard_hit(cfg).alias("hard_hit"),
+        flags.is_pa().alias("is_pa"),
+        flags.is_ab().alias("is_ab"),
+        flags.is_hit().alias("is_hit"),
+        flags.is_so().alias("is_so"),
+        flags.is_bb().alias("is_bb"),
+        flags.is_hbp().alias("is_hbp"),
+    )

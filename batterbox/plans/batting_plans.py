@@ -16,7 +16,7 @@ from batterbox.operators import batting, discipline, splits
 from batterbox.operators.cleaning import clean_pitches, roster_pitches, team_roster
 from batterbox.operators.feed import upsert_pitches
 from batterbox.plans import sql_text as S
-from batterbox.plans.common import load_clean, load_roster_pitches
+from batterbox.plans.common import fresh_output_dir, load_clean, load_roster_pitches
 from batterbox.sources.tables import read_games, read_pitches
 
 # ---------------------------------------------------------------- roster
@@ -31,13 +31,37 @@ TEAM_ROSTER_SQL = f"WITH {S.clean_cte()} SELECT batter FROM roster"
 
 
 def clean_pitches_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned pitch feed: untagged pitches dropped, types folded into families, 'NA' as NULL."""
-    return load_clean(spark, folder)
+    """The cleaned pitch feed (untagged pitches dropped, types folded into families, 'NA' as NULL), written as a
+    table under the shared checkpoint folder and read back from there."""
+    target = fresh_output_dir(spark, "clean_pitches")
+    load_clean(spark, folder).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 CLEAN_PITCHES_SQL = f"WITH {S.clean_cte()} SELECT * FROM clean"
 
 
+def pitch_flags_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Each cleaned pitch with the discipline, contact and outcome flags the report counts."""
+    return discipline.pitch_flags(load_clean(spark, folder), cfg)
+
+
+PITCH_FLAGS_SQL = f"""WITH {S.clean_cte()}
+SELECT pitch_uid, batter, pitch_type,
+  {S.IN_ZONE} AS in_zone,
+  {S.SWING} AS swing,
+  (NOT {S.IN_ZONE}) AND {S.SWING} AS chase,
+  {S.IN_ZONE} AND {S.SWING} AS zone_swing,
+  {S.HARD_HIT} AS hard_hit,
+  {S.PA} AS is_pa,
+  {S.AB} AS is_ab,
+  {S.HIT} AS is_hit,
+  {S.eq('kor_bb', 'Strikeout')} AS is_so,
+  {S.eq('kor_bb', 'Walk')} AS is_bb,
+  {S.eq('pitch_call', 'HitByPitch')} AS is_hbp
+FROM clean"""
+
+
 def roster_pitches_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """All cleaned pitches of rostered batter names, whatever team each row names."""
     return load_roster_pitches(spark, folder, cfg)
