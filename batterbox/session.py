@@ -1,7 +1,8 @@
 """A SparkSession configured for the report jobs.
 
 Adaptive execution re-plans joins and coalesces small shuffles at run time and splits skewed partitions;
-the session time zone is UTC so dates and hours of pitch times mean the same everywhere.
+the session time zone is UTC so dates and hours of pitch times mean the same everywhere. Streaming state lives
+in RocksDB (off the JVM heap, checkpointed as changelogs), so per-game and per-hour state can grow large.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
