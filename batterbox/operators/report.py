@@ -124,6 +124,14 @@ def report_bundle(rp: DataFrame, roster: DataFrame, cfg: ReportConfig = DEFAULT)
     )
 
 
+def write_chart_points(points_table: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store the chart points clustered by batter: files hold sorted, contiguous key ranges, so a reader's filter
+    on a batter skips most files by their statistics. The ranges are cut on ``(batter, chart, pitch_uid)``, which
+    splits a batter with very many points across several tasks instead of one."""
+    keys = ("batter", "chart", "pitch_uid")
+    points_table.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+
+
 def write_reports(
     bundle: DataFrame, path: str, fmt: str = "parquet", per_batter: bool = False, mode: str = "errorifexists"
 ) -> None:

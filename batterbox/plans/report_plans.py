@@ -62,7 +62,7 @@ def write_reports_to(
     try:
         bundle = report.report_bundle(rp, roster, cfg)
         report.write_reports(bundle, f"{target}/records", fmt=fmt, per_batter=per_batter)
-        report.chart_points(rp, cfg).repartition("batter").write.mode("errorifexists").parquet(f"{target}/points")
+        report.write_chart_points(report.chart_points(rp, cfg), f"{target}/points")
         report.report_names(roster).write.mode("errorifexists").parquet(f"{target}/manifest")
     finally:
         rp.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from batterbox.functions.rounding import pct, round_nearest
 
 
-def reference_round(x: float, digits: int) -> float:
+def python_round(x: float, digits: int) -> float:
     p = 10.0**digits
     lo_units = math.floor(x * p)
     lo, hi = lo_units / p, math.ceil(x * p) / p
@@ -37,17 +37,17 @@ def test_percentages_and_zero_denominators(spark):
 
 @settings(max_examples=1, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 400), st.integers(1, 400)), min_size=50, max_size=200))
-def test_matches_reference_on_fractions(spark, pairs):
+def test_matches_python_rule_on_fractions(spark, pairs):
     pairs = [(min(n, d), d) for n, d in pairs]
     df = spark.createDataFrame(pairs, "n long, d long")
     got = df.select("n", "d", round_nearest(F.col("n") / F.col("d"), 3).alias("r")).collect()
     for row in got:
-        assert row["r"] == reference_round(row["n"] / row["d"], 3)
+        assert row["r"] == python_round(row["n"] / row["d"], 3)
 
 
 def test_all_small_fractions(spark):
     df = spark.range(0, 401).withColumnRenamed("id", "n").crossJoin(spark.range(1, 401).withColumnRenamed("id", "d"))
     fractions = df.filter(F.col("n") <= F.col("d"))
     got = fractions.select("n", "d", round_nearest(F.col("n") / F.col("d"), 3).alias("r")).toPandas()
-    bad = [(n, d) for n, d, r in got.itertuples(index=False) if r != reference_round(n / d, 3)]
+    bad = [(n, d) for n, d, r in got.itertuples(index=False) if r != python_round(n / d, 3)]
     assert len(got) == 80600 and not bad
