@@ -61,6 +61,19 @@ def team_roster(clean: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     )
 
 
+def feed_team_roster(pitches: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The same names as ``team_roster(clean_pitches(pitches))``, read from the stored feed.
+
+    The team test runs on the stored column, where ``batter_team = <team>`` is a plain predicate that reaches
+    the Parquet scan (row groups without the team are skipped by their statistics and dictionaries); on the
+    cleaned column it sits behind the 'NA' mapping and cannot. Both agree because the team is never 'NA'.
+    """
+    if cfg.team == "NA":
+        raise ValueError("the team code 'NA' means missing")
+    team_rows = drop_untagged(pitches).filter((F.col("batter_team") == F.lit(cfg.team)) & present(F.col("batter")))
+    return team_rows.select("batter").distinct()
+
+
 def roster_size(roster: DataFrame) -> tuple[int, int]:
     """Rows and bytes of names in a roster; one small aggregate job."""
     row = roster.agg(
@@ -80,6 +93,11 @@ def restrict_to_roster(df: DataFrame, roster: DataFrame, cfg: ReportConfig = DEF
     return df.join(side, on="batter", how="left_semi").select(*df.columns)
 
 
+def feed_roster_pitches(pitches: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """``roster_pitches(clean_pitches(pitches))`` with the roster taken by :func:`feed_team_roster`."""
+    return restrict_to_roster(clean_pitches(pitches), feed_team_roster(pitches, cfg), cfg)
+
+
 def roster_pitches(clean: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Every cleaned pitch of a rostered batter name, other teams' rows and repeats included."""
     return restrict_to_roster(clean, team_roster(clean, cfg), cfg)

@@ -13,7 +13,7 @@ from batterbox.config import DEFAULT, ReportConfig
 from batterbox.functions import flags
 from batterbox.functions.rounding import pct
 from batterbox.operators import batting, discipline, splits
-from batterbox.operators.cleaning import clean_pitches, roster_pitches, team_roster
+from batterbox.operators.cleaning import clean_pitches, feed_roster_pitches, feed_team_roster
 from batterbox.operators.feed import upsert_pitches
 from batterbox.plans import sql_text as S
 from batterbox.plans.common import fresh_output_dir, load_clean, load_roster_pitches
@@ -24,7 +24,7 @@ from batterbox.sources.tables import read_games, read_pitches
 
 def team_roster_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Distinct batter names with a cleaned pitch for the team."""
-    return team_roster(load_clean(spark, folder), cfg)
+    return feed_team_roster(read_pitches(spark, folder), cfg)
 
 
 TEAM_ROSTER_SQL = f"WITH {S.clean_cte()} SELECT batter FROM roster"
@@ -83,7 +83,7 @@ BATTING_LINE_SQL = S.line_sql("rp", "batter")
 def batting_line_current_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The batting line after re-sent pitches are merged: each pitch counts once, in its latest version."""
     current = upsert_pitches(read_pitches(spark, folder))
-    return batting.batting_line(roster_pitches(clean_pitches(current), cfg))
+    return batting.batting_line(feed_roster_pitches(current, cfg))
 
 
 BATTING_LINE_CURRENT_SQL = S.line_sql("rp", "batter", feed="current_pitches")

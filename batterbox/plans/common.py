@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from batterbox.config import DEFAULT, ReportConfig
-from batterbox.operators.cleaning import clean_pitches, roster_pitches
+from batterbox.operators.cleaning import clean_pitches, feed_roster_pitches
 from batterbox.sources.tables import read_pitches
 
 
@@ -17,7 +17,7 @@ def load_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_roster_pitches(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return roster_pitches(load_clean(spark, folder), cfg)
+    return feed_roster_pitches(read_pitches(spark, folder), cfg)
 
 
 def shared_dir(spark: SparkSession) -> str:

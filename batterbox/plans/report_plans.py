@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batterbox.config import DEFAULT, ReportConfig
 from batterbox.operators import report
-from batterbox.operators.cleaning import restrict_to_roster, team_roster
+from batterbox.operators.cleaning import clean_pitches, feed_team_roster, restrict_to_roster
 from batterbox.plans import sql_text as S
-from batterbox.plans.common import fresh_output_dir, load_clean
+from batterbox.plans.common import fresh_output_dir
+from batterbox.sources.tables import read_pitches
 
 
 def _roster_and_pitches(spark: SparkSession, folder: str, cfg: ReportConfig):
-    clean = load_clean(spark, folder)
-    roster = team_roster(clean, cfg)
-    return roster, restrict_to_roster(clean, roster, cfg)
+    pitches = read_pitches(spark, folder)
+    roster = feed_team_roster(pitches, cfg)
+    return roster, restrict_to_roster(clean_pitches(pitches), roster, cfg)
 
 
 def report_manifest_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -36,6 +36,13 @@ def test_roster_is_broadcast_and_filters_pushed(spark, folder):
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     physical = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(pitch_type)" in physical
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        roster_scan = batting_plans.batting_line_job(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert "EqualTo(batter_team,HLC_FOX)" in roster_scan
 
 
 def test_scan_reads_only_needed_columns(spark, folder):
