@@ -149,7 +149,13 @@ def _bad_number() -> Column:
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Data lines (not the header, not blank) with their file's header and the first failing reason, if any."""
     parsed = parsed_lines(lines)
-    checks = file_checks(parsed).select("file_name", "header", "ok")
+    return classify_parsed(parsed, file_checks(parsed))
+
+
+def classify_parsed(parsed: DataFrame, checks: DataFrame) -> DataFrame:
+    """:func:`classified_lines` over lines already parsed and their files' checks, so a caller that also
+    reports on the files parses each line once."""
+    checks = checks.select("file_name", "header", "ok")
     data = parsed.filter((F.col("line_no") > 1) & ~F.col("blank"))
     joined = data.join(checks, "file_name", "left")
     reason = (
@@ -189,6 +195,8 @@ def typed_pitches(classified: DataFrame) -> DataFrame:
 
 def schema_report(lines: DataFrame) -> DataFrame:
     """Per-file header validation, for deciding which files load."""
-    return file_checks(parsed_lines(lines)).select(
-        "file_name", "missing", "extra", "has_bom", "crlf", "data_lines", "ok"
-    )
+    return report_columns(file_checks(parsed_lines(lines)))
+
+
+def report_columns(checks: DataFrame) -> DataFrame:
+    return checks.select("file_name", "missing", "extra", "has_bom", "crlf", "data_lines", "ok")

@@ -46,16 +46,23 @@ class ExportLoader:
         return self._committed("quarantine")
 
     def load(self, lines: DataFrame) -> str:
-        """Load every file of ``lines`` not yet in the manifest; returns this run's id."""
+        """Load every file of ``lines`` not yet in the manifest; returns this run's id.
+
+        Lines are parsed once and kept (memory, spilling to disk) while the three tables are written.
+        """
         run_id = uuid.uuid4().hex
         manifest = self.manifest()
         if manifest is not None:
             lines = lines.join(manifest.select("file_name"), "file_name", "left_anti")
-        classified = export_csv.classified_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        tag = F.lit(run_id).alias("run_id")
-        export_csv.typed_pitches(classified).select("*", tag).write.mode("append").parquet(self._path("pitches"))
-        export_csv.quarantine(classified).select("*", tag).write.mode("append").parquet(self._path("quarantine"))
-        files = export_csv.schema_report(lines).select("file_name", "ok", "data_lines", tag)
-        files.write.mode("append").parquet(self._path("files"))
-        classified.unpersist()
+        parsed = export_csv.parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            checks = export_csv.file_checks(parsed)
+            classified = export_csv.classify_parsed(parsed, checks)
+            tag = F.lit(run_id).alias("run_id")
+            export_csv.typed_pitches(classified).select("*", tag).write.mode("append").parquet(self._path("pitches"))
+            export_csv.quarantine(classified).select("*", tag).write.mode("append").parquet(self._path("quarantine"))
+            files = export_csv.report_columns(checks).select("file_name", "ok", "data_lines", tag)
+            files.write.mode("append").parquet(self._path("files"))
+        finally:
+            parsed.unpersist()
         return run_id
