@@ -124,3 +124,11 @@ def test_adding_a_batter_leaves_the_others_unchanged(spark, new_pitches):
     assert after_grid == before_grid
     tagged = [p for p in new_pitches if p["pitch_type"] not in ("Undefined", "NA")]
     assert ("Added, Batter" in after_lines) == bool(tagged)
+
+
+def test_feed_roster_equals_the_cleaned_roster(spark):
+    from batterbox.operators.cleaning import feed_team_roster, team_roster
+
+    for scale in ("odd", "sf0.01"):
+        pitches = read_pitches(spark, os.path.join(data_root(), scale))
+        assert sorted(feed_team_roster(pitches).collect()) == sorted(team_roster(clean_pitches(pitches)).collect())
