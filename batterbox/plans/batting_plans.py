@@ -18,6 +18,7 @@ from batterbox.operators.feed import upsert_pitches
 from batterbox.plans import sql_text as S
 from batterbox.plans.common import fresh_output_dir, load_clean, load_roster_pitches
 from batterbox.sources.tables import read_games, read_pitches
+from batterbox.sources.versioned import VersionedTable
 
 # ---------------------------------------------------------------- roster
 
@@ -81,9 +82,14 @@ BATTING_LINE_SQL = S.line_sql("rp", "batter")
 
 
 def batting_line_current_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The batting line after re-sent pitches are merged: each pitch counts once, in its latest version."""
-    current = upsert_pitches(read_pitches(spark, folder))
-    return batting.batting_line(feed_roster_pitches(current, cfg))
+    """The batting line after re-sent pitches are merged: each pitch counts once, in its latest version.
+
+    The feed is merged into the current pitch table (a snapshot under the shared checkpoint folder) and the line
+    reads that table, so the merge runs once and its result is what later jobs read too.
+    """
+    table = VersionedTable(spark, fresh_output_dir(spark, "current_pitches"))
+    table.merge(read_pitches(spark, folder), upsert_pitches, key="pitch_uid")
+    return batting.batting_line(feed_roster_pitches(table.read(), cfg))
 
 
 BATTING_LINE_CURRENT_SQL = S.line_sql("rp", "batter", feed="current_pitches")
