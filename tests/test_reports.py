@@ -46,3 +46,18 @@ def test_record_panels_equal_the_tables(spark):
             want = heat[(rec["batter"], cell["panel"], cell["x_bin"], cell["y_bin"])]
             assert cell["value"] == want["value"] and cell["label"] == want["label"]
             assert abs(cell["midpoint"] - want["midpoint"]) < 1e-9 and abs(cell["fill_pos"] - want["fill_pos"]) < 1e-9
+
+
+def test_json_records_equal_the_bundle(spark, scratch_dir):
+    from batterbox.operators import report
+
+    folder = os.path.join(data_root(), "odd")
+    built = report_plans.report_bundle_job(spark, folder)
+    target = f"{scratch_dir}/json"
+    report.write_reports(built, target, fmt="json")
+    stored = spark.read.schema(built.schema).json(target)
+
+    def rows(df):
+        return sorted((r["batter"], repr(r.asDict(recursive=True))) for r in df.collect())
+
+    assert rows(stored) == rows(built)
