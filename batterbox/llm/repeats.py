@@ -245,8 +245,8 @@ def _without(text: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame
     return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """``docs`` with a column ``repeats`` (kept binary, n_removed, n_spans): its text without repeated passages.
+def without_repeats(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES, into: str = "repeats") -> DataFrame:
+    """``docs`` with a column ``into`` (kept binary, n_removed, n_spans): its text without repeated passages.
 
     Every column stays. A null text counts as empty; texts below ``length`` bytes never change. Repeated rows repeat each
     other's text and lose it.
@@ -259,7 +259,22 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = REPEAT_B
     given = docs.select(*[c.alias(k) for k, c in keys.items()], F.struct(*docs.columns).alias("row"))
     joined = given.join(ranges, ["key_a", "key_b"], "left")
     text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    return joined.select("row.*", _without(text, "lows", "highs").alias("repeats"))
+    return joined.select("row.*", _without(text, "lows", "highs").alias(into))
+
+
+@F.pandas_udf(T.StringType())
+def _readable(kept: pd.Series) -> pd.Series:
+    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+
+
+def shortened(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+    """``docs`` with its texts and their n_chars as they are without repeated passages; characters cut in two go too.
+
+    Rows stay even if nothing of their text does. Null texts stay null.
+    """
+    found = without_repeats(spark, docs, length, "_repeats")
+    text = F.when(F.col("_repeats.n_removed") > 0, _readable("_repeats.kept")).otherwise(F.col("text"))
+    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:

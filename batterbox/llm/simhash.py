@@ -120,6 +120,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id",
     )
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with one row of each group of near copies, that with the smallest doc_id; null ids come first."""
+    named = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicates(spark, named, "_key", words)
+    first = stored(spark, groups.filter("key = component").select(F.col("key").alias("_key")).distinct(), "simhash/kept")
+    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the smallest doc_id of its group."""
     found = near_duplicates(spark, read_table(spark, folder, "documents"))
