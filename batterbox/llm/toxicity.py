@@ -30,6 +30,7 @@ LANDMARKS = 256
 SURPRISE = 5.5
 TOXIC_SCORE = 0.7
 GAP, SPAN = 0.6, 7
+_WEIGHTS = GAP ** np.arange(8.0)
 #: Words less similar than this to all landmarks count as unlike them.
 LEAST_LIKE = 0.5
 _SHARPNESS = 8
@@ -55,12 +56,11 @@ def words_of(text: str | None) -> set[bytes]:
 
 
 @lru_cache(maxsize=256)
-def _triples(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places (i, j, k) of all triples within ``SPAN`` letters, and what each weighs."""
+def _triples(length: int) -> np.ndarray:
+    """Places (i, j, k) of all triples within ``SPAN`` letters."""
     steps = np.array([(0, a, b) for a, b in combinations(range(1, SPAN), 2)])
     places = (np.arange(length)[:, None, None] + steps).reshape(-1, 3)
-    places = places[places[:, 2] < length]
-    return places.T, GAP ** (places[:, 2] - places[:, 0]).astype(float)
+    return places[places[:, 2] < length].T
 
 
 def subsequences(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,14 +73,15 @@ def subsequences(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
         if len(word) > 2:
             by_length.setdefault(len(word), []).append(i)
     for length, numbers in by_length.items():
-        (i, j, k), weight = _triples(length) if length < 256 else _triples.__wrapped__(length)
-        step = max(1, 100_000 // len(weight))
+        i, j, k = _triples(length) if length < 256 else _triples.__wrapped__(length)
+        step = max(1, 100_000 // len(i))
         for at in range(0, len(numbers), step):
             some = numbers[at : at + step]
             letters = _LETTERS[np.frombuffer(b"".join(words[n] for n in some), dtype=np.uint8).reshape(-1, length)]
-            code = (np.arange(len(some))[:, None] << 15) + (letters[:, i] << 10) + (letters[:, j] << 5) + letters[:, k]
-            found, which = np.unique(code, return_inverse=True)
-            total = np.bincount(which.ravel(), weights=np.tile(weight, len(some)))
+            code = (np.arange(len(some))[:, None] << 18) + (letters[:, i] << 13) + (letters[:, j] << 8) + (letters[:, k] << 3) + k - i
+            code = np.sort(code, axis=None)
+            first = np.flatnonzero(np.diff(code >> 3, prepend=-1))
+            found, total = code[first] >> 3, np.add.reduceat(_WEIGHTS[code & 7], first)
             row = found >> 15
             norm = np.sqrt(np.bincount(row, weights=total**2))
             yield np.array(some), row, found & 0x7FFF, total / norm[row]
@@ -98,10 +99,13 @@ class Landmarks:
         self.near: dict[bytes, np.ndarray] = {}
         self.far: set[bytes] = set()
 
-    def similarity(self, words: list[bytes]) -> np.ndarray:
+    def similarity(self, words: list[bytes], least: float = 0) -> np.ndarray:
+        """A row for each word; rows without any similarity of ``least`` may be left at zero."""
         out = np.zeros((len(words), len(self.words)), dtype=np.float32)
         for numbers, row, triple, weight in subsequences(words):
             keep = self.shared[triple]
+            if least:  # what a word shares with all landmarks together bounds its similarity to each
+                keep &= np.bincount(row[keep], weights=weight[keep] ** 2, minlength=len(numbers))[row] >= (least - 1e-6) ** 2
             row, triple, weight = row[keep], triple[keep], weight[keep].astype(np.float32)
             if len(row):
                 first = np.flatnonzero(np.diff(row, prepend=-1))
@@ -115,7 +119,7 @@ class Landmarks:
         new = list(set().union(*found) - self.far - self.near.keys())
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            like = self.similarity(some)
+            like = self.similarity(some, LEAST_LIKE)
             close = set(np.flatnonzero(like.max(axis=1, initial=0) >= LEAST_LIKE).tolist())
             self.near.update((some[i], like[i] ** _SHARPNESS) for i in close)
             self.far.update(w for i, w in enumerate(some) if i not in close)
