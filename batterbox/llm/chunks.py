@@ -26,7 +26,7 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 class PieceIds(dict):
     """Ids, as little-endian unsigned 32-bit integers, of " " + piece; forgets all at ``most`` pieces."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 400_000):
         super().__init__()
         self.encode, self.most = encode, most
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import combinations
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,14 @@ from batterbox.sources.tables import read_table
 
 #: Labelled texts used for training, those with the smallest hash of their doc_id.
 TRAINING_ROWS = 20_000
-LANDMARKS = 256
+LANDMARKS = 128
 #: How many standard deviations a landmark is more frequent in toxic texts than chance would have it.
 SURPRISE = 5.5
 TOXIC_SCORE = 0.7
 GAP, SPAN = 0.6, 7
 _WEIGHTS = GAP ** np.arange(8.0)
 #: Words less similar than this to all landmarks count as unlike them.
-LEAST_LIKE = 0.5
+LEAST_LIKE = 0.6
 _SHARPNESS = 8
 
 _SPACED = re.compile(rb"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -90,7 +91,7 @@ def subsequences(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
 class Landmarks:
     """Similarities of words and texts to the landmarks; remembers the words it has met, up to ``most``."""
 
-    def __init__(self, landmarks: Iterable[bytes], most: int = 1_000_000):
+    def __init__(self, landmarks: Iterable[bytes], most: int = 300_000):
         self.words, self.most = list(landmarks), most
         self.table = np.zeros((1 << 15, len(self.words)), dtype=np.float32)
         for numbers, row, triple, weight in subsequences(self.words):
@@ -130,25 +131,33 @@ class Landmarks:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _landmarks(words: tuple[bytes, ...]) -> Landmarks:
     return Landmarks(words)
 
 
 def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[bytes, ...]:
-    """The words of ``labelled`` (text, toxic) that toxic texts favour most."""
+    """The words of ``labelled`` (text, toxic) that toxic texts favour most.
+
+    Texts whose long words have the same smallest checksum are taken for copies and count once, so the words of one toxic
+    text that was copied often don't pass for insults.
+    """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                words = pa.array(list(words_of(text)), pa.binary())
-                yield pa.RecordBatch.from_arrays([words, pa.array([toxic] * len(words), pa.int32())], names=["word", "toxic"])
+                words = words_of(text)
+                copy = min((crc32(w) for w in words if len(w) > 5), default=0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(words), pa.binary()), pa.array([toxic] * len(words), pa.int32()),
+                     pa.array([copy] * len(words), pa.int64())], names=["word", "toxic", "copy"])
 
     total = labelled.agg(F.avg("toxic")).first()[0]
     if not total or total == 1:
         return ()
     chance = F.lit(total)
-    counted = labelled.select("text", "toxic").mapInArrow(batches, "word binary, toxic int").groupBy("word").agg(
+    counted = labelled.select("text", "toxic").mapInArrow(batches, "word binary, toxic int, copy long").groupBy("word", "copy").agg(
+        F.max("toxic").alias("toxic")).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     surprise = (F.col("toxic") - F.col("n") * chance) / F.sqrt(F.col("n") * chance * (1 - chance))
     best = counted.filter("length(word) > 2").withColumn("surprise", surprise).filter(F.col("surprise") >= SURPRISE)
