@@ -97,7 +97,7 @@ def stint_team_mismatch(pitches: DataFrame, players: DataFrame) -> DataFrame:
         & (rows["_day"] <= s["_stint_last"])
     )
     joined = rows.join(s, cond, "left")
-    return joined.filter(~F.col("batter_team").eqNullSafe(F.col("team_code"))).select(
+    return joined.filter(F.col("_pid").isNull() | ~F.col("batter_team").eqNullSafe(F.col("team_code"))).select(
         "pitch_uid", "batter_id", "batter_team", F.col("team_code").alias("stint_team")
     )
 

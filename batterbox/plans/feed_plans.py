@@ -186,4 +186,4 @@ s2 AS (
 p AS (SELECT pitch_uid, batter_id, batter_team, CAST(timezone('UTC', pitch_time) AS DATE) AS d FROM pitches WHERE batter_id IS NOT NULL)
 SELECT p.pitch_uid, p.batter_id, p.batter_team, s2.team_code AS stint_team
 FROM p LEFT JOIN s2 ON p.batter_id = s2.player_id AND p.d BETWEEN s2.stint_start AND s2.last_day
-WHERE p.batter_team IS DISTINCT FROM s2.team_code"""
+WHERE s2.player_id IS NULL OR p.batter_team IS DISTINCT FROM s2.team_code"""

@@ -5,24 +5,45 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from batterbox.config import DEFAULT, ReportConfig
+from batterbox.config import DEFAULT, LINE_HEADERS, OVERALL_HEADERS, PITCH_TYPE_HEADERS, ReportConfig
 from batterbox.operators import report
 from batterbox.operators.cleaning import clean_pitches, feed_team_roster, restrict_to_roster
 from batterbox.plans import sql_text as S
+from batterbox.plans.batting_plans import batting_line_job, overall_stats_job, pitch_type_stats_job
 from batterbox.plans.common import fresh_output_dir
-from batterbox.sources.tables import read_pitches
+from batterbox.sources.export_csv import classified_lines, typed_pitches
+from batterbox.sources.tables import read_export_lines, read_pitches
 
 
-def _roster_and_pitches(spark: SparkSession, folder: str, cfg: ReportConfig):
-    pitches = read_pitches(spark, folder)
+#: Columns of the feed that no panel of the report reads.
+UNPRINTED = ("notes", "auto_pitch_type", "rel_speed", "spin_rate", "pitcher", "pitcher_id", "pitcher_team", "received_at")
+
+
+def _roster_and_pitches(pitches: DataFrame, cfg: ReportConfig):
     roster = feed_team_roster(pitches, cfg)
     return roster, restrict_to_roster(clean_pitches(pitches), roster, cfg)
 
 
 def report_manifest_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """One row per rostered batter naming their report."""
-    roster, _ = _roster_and_pitches(spark, folder, cfg)
-    return report.report_names(roster)
+    """One row per rostered batter naming their report, stored as the reports' manifest and read back."""
+    target = f"{fresh_output_dir(spark, 'reports')}/manifest"
+    report.report_names(feed_team_roster(read_pitches(spark, folder), cfg)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def printed_batting_line_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The batting line under the headers that the report prints."""
+    return report.display_columns(batting_line_job(spark, folder, cfg), LINE_HEADERS)
+
+
+def printed_pitch_types_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The pitch-type table under the headers that the report prints."""
+    return report.display_columns(pitch_type_stats_job(spark, folder, cfg), PITCH_TYPE_HEADERS)
+
+
+def printed_overall_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The overall swing and contact table under the headers that the report prints."""
+    return report.display_columns(overall_stats_job(spark, folder, cfg), OVERALL_HEADERS)
 
 
 REPORT_MANIFEST_SQL = f"""WITH {S.clean_cte()},
@@ -39,7 +60,7 @@ SELECT *, count(*) OVER (PARTITION BY file_name) > 1 AS collides FROM f"""
 
 def report_bundle_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One nested record per rostered batter with every bounded report panel."""
-    roster, rp = _roster_and_pitches(spark, folder, cfg)
+    roster, rp = _roster_and_pitches(read_pitches(spark, folder), cfg)
     return report.report_bundle(rp, roster, cfg)
 
 
@@ -54,12 +75,19 @@ def write_reports_to(
     spark: SparkSession, folder: str, target: str, cfg: ReportConfig = DEFAULT, per_batter: bool = False,
     fmt: str = "parquet",
 ) -> None:
-    """Build and store the whole report: records, chart points and the manifest, side by side under ``target``.
+    """Store the report of the pitches in ``folder``; see :func:`write_reports_of`."""
+    write_reports_of(read_pitches(spark, folder), target, cfg, per_batter, fmt)
+
+
+def write_reports_of(
+    pitches: DataFrame, target: str, cfg: ReportConfig = DEFAULT, per_batter: bool = False, fmt: str = "parquet"
+) -> None:
+    """Build and store the whole report of any pitch table: records, chart points and the manifest, side by side under ``target``.
 
     The roster's pitches are computed once and kept (memory, spilling to disk) while the panels read them.
     """
-    roster, rp = _roster_and_pitches(spark, folder, cfg)
-    rp = rp.persist(StorageLevel.MEMORY_AND_DISK)
+    roster, rp = _roster_and_pitches(pitches, cfg)
+    rp = rp.drop(*UNPRINTED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bundle = report.report_bundle(rp, roster, cfg)
         report.write_reports(bundle, f"{target}/records", fmt=fmt, per_batter=per_batter)
@@ -74,3 +102,11 @@ def hitter_reports_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEF
     target = fresh_output_dir(spark, "hitter_reports")
     write_reports_to(spark, folder, target, cfg)
     return spark.read.parquet(f"{target}/records")
+
+
+def export_hitter_reports_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """From the device's CSV export lines to one stored report per rostered batter; returns the stored records."""
+    target = fresh_output_dir(spark, "export_reports")
+    typed_pitches(classified_lines(read_export_lines(spark, folder))).write.parquet(f"{target}/pitches")
+    write_reports_of(spark.read.parquet(f"{target}/pitches"), target, cfg)
+    return spark.read.parquet(f"{target}/records")

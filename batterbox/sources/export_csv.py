@@ -56,7 +56,6 @@ FIELD_TYPES = (
     ("RelSpeed", "rel_speed", DOUBLE),
     ("SpinRate", "spin_rate", DOUBLE),
 )
-NUMERIC_COLUMNS = tuple(name for name, _, kind in FIELD_TYPES if kind != TEXT)
 
 _QUOTED = '"(?:[^"]|"")*+"'
 _UNQUOTED = '[^",][^,]*+'
@@ -139,7 +138,7 @@ def _bad_number() -> Column:
             continue
         v = _value(name)
         pattern = _INTEGER if kind in (INT, BIGINT) else _DECIMAL
-        checks.append(F.coalesce(~v.isin("", "NA") & ~v.rlike(pattern), F.lit(False)))
+        checks.append(F.coalesce(~v.isin("", "NA") & (~v.rlike(pattern) | v.try_cast(kind).isNull()), F.lit(False)))
     expr = checks[0]
     for c in checks[1:]:
         expr = expr | c
@@ -177,8 +176,7 @@ def _typed(name: str, kind: str) -> Column:
     if kind == TEXT:
         return F.when(v != F.lit("NA"), v)
     missing = v.isNull() | v.isin("", "NA")
-    number = v.try_cast("double") if kind == DOUBLE else v.try_cast("bigint")
-    return F.when(~missing, number).cast(kind)
+    return F.when(~missing, v.try_cast(kind))
 
 
 def typed_pitches(classified: DataFrame) -> DataFrame:

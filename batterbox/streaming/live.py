@@ -103,7 +103,11 @@ def game_count_updates(feed: DataFrame, allowed_lateness: str | None = None) ->
 
 def _snapshot_sink(table: VersionedTable, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(finish(batch), version=int(batch_id) + 1)
+        batch.persist()  # the result reads it several times; the state is updated once
+        try:
+            table.write(finish(batch), version=int(batch_id) + 1)
+        finally:
+            batch.unpersist()
 
     return write
 

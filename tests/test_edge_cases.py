@@ -18,33 +18,33 @@ from batterbox.operators import batting, discipline, points, zones
 from batterbox.operators.cleaning import clean_pitches, roster_pitches, team_roster
 from batterbox.operators.report import report_names
 
-CFG = ReportConfig(team="UCO_HUS")
+CFG = ReportConfig(team="OWL_TST")
 
 EDGE_CSV = """PitchId,Batter,BatterTeam,PitcherThrows,TaggedPitchType,PitchCall,KorBB,PlayResult,TaggedHitType,PlateLocSide,PlateLocHeight,ExitSpeed,Bearing,Distance,PitchofPA,RunsScored
-1,"Doe, Alex",UCO_HUS,Right,Sinker,InPlay,Undefined,Single,LineDrive,0,2.5,95,0,200,1,1
-2,"Doe, Alex",UCO_HUS,Right,FourSeamFastBall,InPlay,Undefined,HomeRun,FlyBall,0.35,2.5,120,30,400,2,2
-3,"Doe, Alex",UCO_HUS,Right,Fastball,InPlay,Undefined,Out,GroundBall,-0.35,2.5,120.1,-30,100,1,0
-4,"Doe, Alex",UCO_HUS,Left,Fastball,StrikeSwinging,Strikeout,Undefined,Undefined,1.05,1.6,,,,3,0
-5,"Doe, Alex",UCO_HUS,Left,Fastball,FoulBallFieldable,Undefined,Undefined,Undefined,0,2.5,70,,,1,0
-6,"Doe, Alex",UCO_HUS,Right,Fastball,BallCalled,Walk,Undefined,Undefined,1.5,4.2,,,,4,0
-7,"Doe, Alex",UCO_HUS,Right,Splitter,InPlay,Undefined,Sacrifice,Bunt,-1.05,3.3,,,,1,1
-8,"Doe, Alex",UCO_HUS,Left,ChangeUp,InPlay,Undefined,Error,Popup,0.7,3,94.9,10,120,2,1
-9,"Doe, Alex",UCO_HUS,Right,ChangeUp,StrikeSwinging,Undefined,StolenBase,Undefined,,4,,,,2,0
-10,"Doe, Alex",UCO_HUS,Right,ChangeUp,FoulBallNotFieldable,Undefined,Undefined,Undefined,,2.5,80.3,,,3,
-11,"Doe, Alex",UCO_HUS,Left,Slider,StrikeCalled,Strikeout,Undefined,Undefined,1,1.4,,,,3,0
-12,"Doe, Alex",UCO_HUS,Left,Slider,HitByPitch,Undefined,Undefined,Undefined,-1.9,2,,,,1,0
-13,"Doe, Alex",UCO_HUS,Right,Curveball,InPlay,Undefined,Double,LineDrive,-0.7,2,,-45,300,2,0
-14,"Doe, Alex",UCO_HUS,Right,Undefined,InPlay,Undefined,Triple,FlyBall,0,2.5,99,20,380,1,3
+1,"Doe, Alex",OWL_TST,Right,Sinker,InPlay,Undefined,Single,LineDrive,0,2.5,95,0,200,1,1
+2,"Doe, Alex",OWL_TST,Right,FourSeamFastBall,InPlay,Undefined,HomeRun,FlyBall,0.35,2.5,120,30,400,2,2
+3,"Doe, Alex",OWL_TST,Right,Fastball,InPlay,Undefined,Out,GroundBall,-0.35,2.5,120.1,-30,100,1,0
+4,"Doe, Alex",OWL_TST,Left,Fastball,StrikeSwinging,Strikeout,Undefined,Undefined,1.05,1.6,,,,3,0
+5,"Doe, Alex",OWL_TST,Left,Fastball,FoulBallFieldable,Undefined,Undefined,Undefined,0,2.5,70,,,1,0
+6,"Doe, Alex",OWL_TST,Right,Fastball,BallCalled,Walk,Undefined,Undefined,1.5,4.2,,,,4,0
+7,"Doe, Alex",OWL_TST,Right,Splitter,InPlay,Undefined,Sacrifice,Bunt,-1.05,3.3,,,,1,1
+8,"Doe, Alex",OWL_TST,Left,ChangeUp,InPlay,Undefined,Error,Popup,0.7,3,94.9,10,120,2,1
+9,"Doe, Alex",OWL_TST,Right,ChangeUp,StrikeSwinging,Undefined,StolenBase,Undefined,,4,,,,2,0
+10,"Doe, Alex",OWL_TST,Right,ChangeUp,FoulBallNotFieldable,Undefined,Undefined,Undefined,,2.5,80.3,,,3,
+11,"Doe, Alex",OWL_TST,Left,Slider,StrikeCalled,Strikeout,Undefined,Undefined,1,1.4,,,,3,0
+12,"Doe, Alex",OWL_TST,Left,Slider,HitByPitch,Undefined,Undefined,Undefined,-1.9,2,,,,1,0
+13,"Doe, Alex",OWL_TST,Right,Curveball,InPlay,Undefined,Double,LineDrive,-0.7,2,,-45,300,2,0
+14,"Doe, Alex",OWL_TST,Right,Undefined,InPlay,Undefined,Triple,FlyBall,0,2.5,99,20,380,1,3
 15,"Doe, Alex",OTH_TEA,Right,Fastball,InPlay,Undefined,Triple,FlyBall,0.7,2,99.25,20,380,2,0
-16,"Doe, Alex",UCO_HUS,Right,Slider,BallCalled,Undefined,CaughtStealing,Undefined,0,3.5,,,,1,0
-17,"Doe, Alex",UCO_HUS,Right,Fastball,InPlay,Undefined,FieldersChoice,GroundBall,0.1,2.4,85,5,60,2,0
+16,"Doe, Alex",OWL_TST,Right,Slider,BallCalled,Undefined,CaughtStealing,Undefined,0,3.5,,,,1,0
+17,"Doe, Alex",OWL_TST,Right,Fastball,InPlay,Undefined,FieldersChoice,GroundBall,0.1,2.4,85,5,60,2,0
 18,"Roe, Sam",OTH_TEA,Right,Fastball,InPlay,Undefined,Single,LineDrive,0,2.5,100,0,210,1,0
-19,Mononym,UCO_HUS,Right,Cutter,BallCalled,Undefined,Undefined,Undefined,1.6,2.5,,,,3,0
-20,Mononym,UCO_HUS,Right,Cutter,BallCalled,Walk,Undefined,Undefined,1.7,2.5,,,,4,0
-21,"Poe, Jr., Kim",UCO_HUS,Left,,InPlay,Undefined,NA,FlyBall,0,2.5,90,,,2,2
-22,"Poe, Jr., Kim",UCO_HUS,Undefined,,StrikeCalled,Undefined,,Undefined,0,2.5,,,,1,1
-23,"Poe, Jr., Kim",UCO_HUS,Left,NA,InPlay,Undefined,Single,LineDrive,0,2.5,97,0,220,1,0
-24,NA,UCO_HUS,Right,Fastball,BallCalled,Undefined,Undefined,Undefined,2,2.5,,,,1,0
+19,Mononym,OWL_TST,Right,Cutter,BallCalled,Undefined,Undefined,Undefined,1.6,2.5,,,,3,0
+20,Mononym,OWL_TST,Right,Cutter,BallCalled,Walk,Undefined,Undefined,1.7,2.5,,,,4,0
+21,"Poe, Jr., Kim",OWL_TST,Left,,InPlay,Undefined,NA,FlyBall,0,2.5,90,,,2,2
+22,"Poe, Jr., Kim",OWL_TST,Undefined,,StrikeCalled,Undefined,,Undefined,0,2.5,,,,1,1
+23,"Poe, Jr., Kim",OWL_TST,Left,NA,InPlay,Undefined,Single,LineDrive,0,2.5,97,0,220,1,0
+24,NA,OWL_TST,Right,Fastball,BallCalled,Undefined,Undefined,Undefined,2,2.5,,,,1,0
 """
 
 COLUMNS = (

@@ -18,7 +18,7 @@ SHUFFLED = ("Batter,PitchUID,RunsScored,PitchofPA,Distance,Bearing,ExitSpeed,Pla
 
 
 def good(uid, batter='"Doe, Alex"', ev="95.5"):
-    return f"{uid},g1,1,2026-04-01,13:05:07.250,{batter},7,UCO_HUS,Right,Fastball,InPlay,Undefined,Single,LineDrive,0.1,2.5,{ev},10,200,1,0"
+    return f"{uid},g1,1,2026-04-01,13:05:07.250,{batter},7,OWL_TST,Right,Fastball,InPlay,Undefined,Single,LineDrive,0.1,2.5,{ev},10,200,1,0"
 
 
 FILES = {

@@ -12,7 +12,7 @@ from batterbox.operators.cleaning import clean_pitches, roster_pitches
 from batterbox.operators.zones import zone_share
 from batterbox.streaming import live
 
-CFG = ReportConfig(team="UCO_HUS")
+CFG = ReportConfig(team="OWL_TST")
 SCHEMA = ("pitch_uid string, batter string, batter_team string, pitcher_throws string, pitch_type string, "
           "pitch_call string, kor_bb string, play_result string, plate_side double, plate_height double, "
           "pitch_time timestamp, received_at timestamp, game_uid string")
@@ -26,7 +26,7 @@ def batch(spark, start: int, n: int):
     rows = []
     for i in range(start, start + n):
         batter = ["Doe, Alex", "Roe, Sam", "Late, Lee"][i % 3]
-        team = "UCO_HUS" if batter == "Doe, Alex" or (batter == "Late, Lee" and start >= 40) else "OTH_TEA"
+        team = "OWL_TST" if batter == "Doe, Alex" or (batter == "Late, Lee" and start >= 40) else "OTH_TEA"
         rows.append((f"p{i}", batter, team, ["Left", "Right"][i % 2], ["Fastball", "Slider", "Undefined"][i % 3 if i % 7 else 0],
                      calls[i % 5], "Strikeout" if i % 11 == 0 else "Undefined", results[i % 5],
                      (i % 9 - 4) / 4.0, 1.5 + (i % 7) / 4.0, T0 + dt.timedelta(minutes=37 * i),
