@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -30,7 +29,6 @@ END_OF_DOCUMENT = 2
 PIECES_PER_TASK = 20_000
 
 
-@lru_cache(maxsize=1)
 def _piece_ids(ranks: bytes) -> PieceIds:
     encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
     return PieceIds(lambda text: np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes())

@@ -131,11 +131,6 @@ class Landmarks:
         return out
 
 
-@lru_cache(maxsize=1)
-def _landmarks(words: tuple[bytes, ...]) -> Landmarks:
-    return Landmarks(words)
-
-
 def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[bytes, ...]:
     """The words of ``labelled`` (text, toxic) that toxic texts favour most.
 
@@ -175,8 +170,9 @@ def fit(spark: SparkSession, labelled: DataFrame) -> Model:
     whiten = axes / np.sqrt(np.maximum(values, 1e-3)) @ axes.T
 
     def coordinates(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Landmarks(landmarks)
         for batch in rows:
-            found = _landmarks(landmarks).texts(batch.column(0).to_pylist()) @ whiten
+            found = known.texts(batch.column(0).to_pylist()) @ whiten
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float64())), batch.column(1).cast(pa.float64())],
                                              names=["at", "label"])
 
@@ -187,11 +183,11 @@ def fit(spark: SparkSession, labelled: DataFrame) -> Model:
     return Model(landmarks, tuple((whiten @ machine.coefficients.toArray()).tolist()), float(machine.intercept))
 
 
-def _scores(model: Model, texts: pa.Array) -> np.ndarray:
+def _scores(model: Model, known: Landmarks, texts: pa.Array) -> np.ndarray:
     middle = np.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
     out = np.empty(len(texts))
     for at in range(0, len(texts), 1000):
-        margin = _landmarks(model.landmarks).texts(texts[at : at + 1000].to_pylist()) @ np.array(model.weights) + model.intercept
+        margin = known.texts(texts[at : at + 1000].to_pylist()) @ np.array(model.weights) + model.intercept
         out[at : at + 1000] = 1 / (1 + np.exp(-(3 * margin + middle)))
     return out
 
@@ -200,8 +196,9 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score) for every row, from 0 to 1; it passes ``TOXIC_SCORE`` where the machine decides for toxic."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Landmarks(model.landmarks)
         for batch in rows:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, batch.column(1)))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, known, batch.column(1)))], names=["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {kind}, score double")
@@ -212,8 +209,9 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     text = docs.columns.index("text")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Landmarks(model.landmarks)
         for batch in rows:
-            yield batch.filter(pa.array(_scores(model, batch.column(text)) < TOXIC_SCORE))
+            yield batch.filter(pa.array(_scores(model, known, batch.column(text)) < TOXIC_SCORE))
 
     return docs.mapInArrow(batches, docs.schema)
 
