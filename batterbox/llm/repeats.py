@@ -28,7 +28,7 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
 #: Occurrences of an anchor up to which its segments are ordered in one task; beyond, single strings are counted.
 CROWDED = 50_000
-_BLOCK = 1 << 21
+_BLOCK = 1 << 19
 _BYTE_HASH = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 _STEPS = np.random.default_rng(8).integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -75,7 +75,7 @@ def subsequences(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
             by_length.setdefault(len(word), []).append(i)
     for length, numbers in by_length.items():
         i, j, k = _triples(length) if length < 256 else _triples.__wrapped__(length)
-        step = max(1, 100_000 // len(i))
+        step = max(1, 25_000 // len(i))
         for at in range(0, len(numbers), step):
             some = numbers[at : at + step]
             letters = _LETTERS[np.frombuffer(b"".join(words[n] for n in some), dtype=np.uint8).reshape(-1, length)]
