@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from batterbox.llm.chunks import PATTERN, PieceIds, read_ranks
+from batterbox.llm.tables import small_batches
 from batterbox.sources.tables import read_table
 
 
@@ -125,7 +126,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {kind}, ids binary")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(batches, f"doc_id {kind}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:

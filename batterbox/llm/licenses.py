@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batterbox.llm.tables import small_batches
 from batterbox.sources.tables import read_table
 
 #: Phrases that always count, whatever the signature rules make of them.
@@ -187,7 +188,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_words", "notices"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(
         batches, f"doc_id {kind}, n_words long, "
                  "notices array<struct<label:string,first_word:long,last_word:long,phrase:boolean,score:double>>")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.chunks import PATTERN, PieceIds, read_ranks
-from batterbox.llm.tables import stored
+from batterbox.llm.tables import small_batches, stored
 from batterbox.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(
         batches, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batterbox.llm.tables import stored
+from batterbox.llm.tables import small_batches, stored
 from batterbox.sources.tables import read_table
 
 REPEAT_BYTES = 200
@@ -98,7 +98,7 @@ def filed_segments(texts: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
                      pa.array((place - first).astype(np.int32))],
                     names=["key_a", "key_b", "anchor", "content", "start", "starts", "place"])
 
-    return texts.mapInArrow(
+    return small_batches(texts).mapInArrow(
         batches, "key_a long, key_b long, anchor long, content long, start long, starts int, place int")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.components import connected_components
-from batterbox.llm.tables import stored
+from batterbox.llm.tables import small_batches, stored
 from batterbox.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -56,7 +56,7 @@ def with_fingerprints(docs: DataFrame, key: str = "doc_id", words: int = SHINGLE
     schema = given.select("key", F.lit(0).cast("long").alias("fingerprint")).schema
     for field in schema:
         field.nullable = True
-    return given.mapInArrow(batches, schema)
+    return small_batches(given).mapInArrow(batches, schema)
 
 
 def covering_masks(radius: int = MAX_BITS) -> list[int]:

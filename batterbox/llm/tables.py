@@ -15,3 +15,12 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = fresh_output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, whose session from now on hands rows to Python in batches of about 4 MB, however long they are.
+
+    Spark's own limit counts rows, so that batches of long texts would fill the memory of JVM and Python worker alike.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+    return texts

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batterbox.llm.tables import stored
+from batterbox.llm.tables import small_batches, stored
 from batterbox.sources.tables import read_table
 
 #: Labelled texts used for training, those with the smallest hash of their doc_id.
@@ -151,7 +151,7 @@ def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[bytes,
     if not total or total == 1:
         return ()
     chance = F.lit(total)
-    counted = labelled.select("text", "toxic").mapInArrow(batches, "word binary, toxic int, copy long").groupBy("word", "copy").agg(
+    counted = small_batches(labelled.select("text", "toxic")).mapInArrow(batches, "word binary, toxic int, copy long").groupBy("word", "copy").agg(
         F.max("toxic").alias("toxic")).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     surprise = (F.col("toxic") - F.col("n") * chance) / F.sqrt(F.col("n") * chance * (1 - chance))
@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, known, batch.column(1)))], names=["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {kind}, score double")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(batches, f"doc_id {kind}, score double")
 
 
 def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
@@ -213,7 +213,7 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
         for batch in rows:
             yield batch.filter(pa.array(_scores(model, known, batch.column(text)) < TOXIC_SCORE))
 
-    return docs.mapInArrow(batches, docs.schema)
+    return small_batches(docs).mapInArrow(batches, docs.schema)
 
 
 def held_out() -> F.Column:
