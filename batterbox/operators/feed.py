@@ -7,7 +7,7 @@ a pitch re-sent very many times (a hot key) reaches the exchange as one partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,21 +26,33 @@ def upsert_pitches(rows: DataFrame, current: DataFrame | None = None) -> DataFra
     )
 
 
+def _digest(columns: list[str]) -> Column:
+    """128 bits that stand for a row's content. Spark's hash passes over NULLs, so it is told where they are."""
+    content = [*columns, *[F.isnull(c) for c in columns]]
+    return F.struct(F.xxhash64(F.lit(1), *content).alias("a"), F.xxhash64(F.lit(2), *content).alias("b"))
+
+
 def duplicate_pitches(rows: DataFrame) -> DataFrame:
-    """Rows delivered more than once unchanged (all columns equal, NULL equal to NULL), with their copies."""
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows delivered more than once unchanged (all columns equal, NULL equal to NULL), with their copies.
+
+    Rows are compared by a digest of their columns, so the exchange carries three narrow columns instead of whole rows.
+    """
+    counted = rows.groupBy("pitch_uid", "received_at", _digest(rows.columns).alias("_digest")).agg(F.count(F.lit(1)).alias("copies"))
     return counted.filter(F.col("copies") > 1).select("pitch_uid", "received_at", "copies")
 
 
 def pitch_corrections(rows: DataFrame) -> DataFrame:
     """Pitches with two or more distinct versions, and the columns whose values changed between them.
 
-    Two groupings: whole rows (exact repeats collapse map-side, and the exchange spreads a pitch's versions by
-    their content), then versions per ``pitch_uid`` (again combined map-side, so each task ships one partial
-    row per pitch). A column counts as changed when its versions differ, a NULL differing from a value.
+    Digests tell first which few pitches have versions at all; only their rows are then compared. Two groupings do
+    that: whole rows (exact repeats collapse map-side, and the exchange spreads a pitch's versions by their content),
+    then versions per ``pitch_uid`` (again combined map-side, so each task ships one partial row per pitch).
+    A column counts as changed when its versions differ, a NULL differing from a value.
     """
     columns = rows.columns
-    distinct_rows = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    digests = rows.select(F.col("pitch_uid").alias("_uid"), _digest(columns).alias("_digest"))
+    corrected = digests.groupBy("_uid").agg(F.min("_digest").alias("_low"), F.max("_digest").alias("_high")).filter("_low <> _high")
+    distinct_rows = rows.join(corrected, F.col("pitch_uid").eqNullSafe(F.col("_uid")), "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     compared = sorted(c for c in columns if c not in ("pitch_uid", "received_at"))
     aggs = [
         F.count(F.lit(1)).alias("versions"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batterbox.config import ReportConfig
-from batterbox.operators import quality
+from batterbox.operators import feed, quality
 from batterbox.operators.zones import scale_cells
 from batterbox.plans.report_plans import export_hitter_reports_job
 from batterbox.sources import export_csv, export_files
@@ -70,3 +70,15 @@ def test_reports_from_export_lines(spark, scratch_dir):
     line = record.asDict()
     assert record.batter == "Doe, Alex"
     assert {line["ab"], line["h"], line["hr"]} == {4, 2, 1}
+
+
+def test_repeats_and_corrections_tell_which_column_holds_a_null(spark):
+    day = datetime.datetime(2026, 4, 1, 12)
+    rows = spark.createDataFrame(
+        [("same", day, "x", None), ("same", day, "x", None), ("same", day, "x", None),
+         ("moved", day, "x", None), ("moved", day, None, "x"), ("moved", day, None, "x"),
+         ("once", day, "x", "y"), (None, day, "x", "y"), (None, day, "x", "z")],
+        "pitch_uid string, received_at timestamp, hit_type string, play_result string")
+    assert {(r.pitch_uid, r.copies) for r in feed.duplicate_pitches(rows).collect()} == {("same", 3), ("moved", 2)}
+    found = {r.pitch_uid: (r.versions, r.copies, r.changed_columns) for r in feed.pitch_corrections(rows).collect()}
+    assert found == {"moved": (2, 3, ["hit_type", "play_result"]), None: (2, 2, ["play_result"])}
