@@ -27,8 +27,6 @@ from batterbox.sources.tables import read_table
 #: Labelled texts used for training, those with the smallest hash of their doc_id.
 TRAINING_ROWS = 20_000
 LANDMARKS = 128
-#: How many standard deviations a landmark is more frequent in toxic texts than chance would have it.
-SURPRISE = 5.5
 TOXIC_SCORE = 0.7
 GAP, SPAN = 0.6, 7
 _WEIGHTS = GAP ** np.arange(8.0)
@@ -132,8 +130,10 @@ class Landmarks:
 
 
 def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[bytes, ...]:
-    """The words of ``labelled`` (text, toxic) that toxic texts favour most.
+    """The words of ``labelled`` (text, toxic) that toxic texts favour most, one for each toxic text and ``most`` at the most.
 
+    Words are ranked by how many standard deviations they are more frequent in toxic texts than chance would have it. Where
+    labels are few, more words than toxic texts would be chance finds that the machine can't tell from insults.
     Texts whose long words have the same smallest checksum are taken for copies and count once, so the words of one toxic
     text that was copied often don't pass for insults.
     """
@@ -147,20 +147,20 @@ def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> tuple[bytes,
                     [pa.array(list(words), pa.binary()), pa.array([toxic] * len(words), pa.int32()),
                      pa.array([copy] * len(words), pa.int64())], names=["word", "toxic", "copy"])
 
-    total = labelled.agg(F.avg("toxic")).first()[0]
-    if not total or total == 1:
+    toxic, total = labelled.agg(F.sum("toxic"), F.count("toxic")).first()
+    if not toxic or toxic == total:
         return ()
-    chance = F.lit(total)
+    chance = F.lit(toxic / total)
     counted = small_batches(labelled.select("text", "toxic")).mapInArrow(batches, "word binary, toxic int, copy long").groupBy("word", "copy").agg(
         F.max("toxic").alias("toxic")).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     surprise = (F.col("toxic") - F.col("n") * chance) / F.sqrt(F.col("n") * chance * (1 - chance))
-    best = counted.filter("length(word) > 2").withColumn("surprise", surprise).filter(F.col("surprise") >= SURPRISE)
-    return tuple(bytes(r.word) for r in best.orderBy(F.desc("surprise"), "word").limit(most).collect())
+    best = counted.filter("length(word) > 2").orderBy(surprise.desc(), "word").limit(min(most, toxic))
+    return tuple(bytes(r.word) for r in best.select("word").collect())
 
 
 def fit(spark: SparkSession, labelled: DataFrame) -> Model:
-    """Train on ``labelled`` (text, toxic 0 or 1), the rarer kind weighing more. Without texts of both kinds or telling words every score is low."""
+    """Train on ``labelled`` (text, toxic 0 or 1), the rarer kind weighing more. Without texts of both kinds every score is low."""
     labelled = stored(spark, labelled.select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity/labelled")
     landmarks = choose_landmarks(labelled)
     if not landmarks:

@@ -53,6 +53,14 @@ def test_new_texts_are_told_apart(spark, model):
     assert kept.columns == docs.columns and 234 <= kept.count() <= 246
 
 
+def test_few_labels_give_a_working_model(spark):
+    texts = list(_texts(1, 330))
+    few = fit(spark, spark.createDataFrame(texts[:30], "text string, toxic int"))
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts[30:])], "doc_id long, text string")
+    found = Counter((texts[30 + r.doc_id][1], r.score >= TOXIC_SCORE) for r in score_texts(docs, few).collect())
+    assert found[1, True] > found[1, False] and found[0, False] > 10 * found[0, True]
+
+
 def test_disguised_insults_score_higher_than_harmless_words(spark, model):
     rows = ["a harmless line", "s n o z z w i t and s.n.o.z.z.w.i.t", "you snozzzwit, you gromblefinnk", "", None, "x" * 100_000]
     scores = dict(map(tuple, score_texts(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), model).collect()))
