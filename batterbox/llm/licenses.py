@@ -1,7 +1,7 @@
 """Licence notices in texts, found by ordered signature rules.
 
 Every licence below yields several rules: its identifier tag, its name with each version, a grant under its name, and its
-name. A rule's regular expression runs only where its keyword occurs. Of overlapping detections, one that lies within another
+name. More rules know licences by sentences of their wording and by short names such as "gplv3". A rule's regular expression runs only where its keyword occurs. Of overlapping detections, one that lies within another
 of the same or a higher priority is dropped, so "gpl version 3" is not reported as "gpl" too.
 """
 
@@ -88,9 +88,36 @@ LICENSES = (
      "1.0 2.0 2.5 3.0 4.0"),
 )
 GRANT = r"(?:licen[sc]ed|released|distributed|available|provided|published) under (?:the )?(?:terms of the )?"
+#: Label, keyword, sentence of the licence's own wording or of its usual notice.
+SENTENCES = (
+    ("mit", "hereby granted", r"permission is hereby granted free of charge(?! to any person or organi[sz]ation)"),
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy"),
+    ("ofl", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is "
+                              r"hereby granted provided that"),
+    ("0bsd", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is "
+                               r"hereby granted(?! provided)"),
+    ("postgresql", "written agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of (?:\S+ ){1,20}may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("apache-2.0", "compliance with the licen", r"you may not use this file except in compliance with the licen[sc]e"),
+    ("gpl-2.0", "take away your freedom", r"the licenses for most software are designed to take away your freedom"),
+    ("gpl-3.0", "free copyleft", r"the gnu general public license is a free copyleft license for software"),
+    ("agpl-3.0", "free copyleft", r"the gnu affero general public license is a free copyleft license for software"),
+    ("zlib", "plainly marked", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public license"),
+    ("artistic", "artistic control", r"the copyright holder maintains some semblance of artistic control"),
+    ("openssl", "openssl project", r"this product includes software developed by the openssl project"),
+)
+#: Licences known by a short name: "gplv3", "apache 2.0", "mit licensed", "released under bsd".
+SHORT_NAMES = ("gpl", "lgpl", "agpl", "apache", "mit", "bsd", "isc", "mpl", "epl", "cddl", "eupl")
 #: What any text with a rule's match contains.
 MARKERS = (b"licen", b"cc by", b"cc0", b"gpl", b"wtfpl", b"cecill", b"spdx", b"creative commons", b"clause bsd", b"bsd ",
-           b"mit no attribution")
+           b"mit no attribution", b" apache", b" mpl", b" epl", b" cddl", b" eupl", b"under mit ", b"the mit ", b"under isc ",
+           b"the isc ",
+           *sorted({keyword.encode() for _, keyword, _ in SENTENCES}))
 
 
 class Rule(NamedTuple):
@@ -131,15 +158,43 @@ def signature_rules() -> tuple[Rule, ...]:
                 rf"(?:{GRANT})?{name}(?: licen[sc]e)? (?:version |v )?v?(?:{number})(?! \d)"), 3, 0.95))
         rules.append(Rule(label, key, _pattern(GRANT + name), 2, 0.9))
         rules.append(Rule(label, key, _pattern(name), 1, 0.7))
+        if label in SHORT_NAMES:
+            short = f" {label}".encode()
+            for version in versions.split():
+                major, minor = version.split(".")
+                # Apache 2 is a web server too
+                number = rf"{major} {minor}" + ("|" + major if minor == "0" and label != "apache" else "")
+                rules.append(Rule(f"{label}-{version}", short, _pattern(
+                    rf"(?:{GRANT})?{label} ?(?:version |v ?)?(?:{number})(?! \d)(?: licen[sc]ed?)?"), 3, 0.9))
+            rules.append(Rule(label, short, _pattern(rf"{GRANT}{label}|{label} licen[sc]ed"), 2, 0.8))
+    rules += [Rule(label, keyword.encode(), _pattern(sentence), 3, 0.95) for label, keyword, sentence in SENTENCES]
     return tuple(sorted(rules, key=lambda r: -r.priority))
 
 
+@lru_cache(maxsize=1)
+def _identifiers() -> tuple[dict[bytes, str], re.Pattern[bytes], re.Pattern[bytes]]:
+    """Labels by identifier, a pattern for one identifier and one for a whole tag, which may join several by "and" and "or"."""
+    labels = {re.sub(r"\W", " ", name).encode(): name for label, _, _, versions in LICENSES
+              for name in (label, *(f"{label}-{v}" for v in versions.split()))}
+    one = "|".join(sorted((k.decode() for k in labels), key=len, reverse=True))
+    item = rf"(?:{one}|\S+(?: \d+)*)(?: only| or later)?(?: with (?:\S+ ){{1,4}}?exception(?: \d+)*)?"
+    return labels, _pattern(one), _pattern(rf"spdx license identifier {item}(?: (?:and|or) {item})*")
+
+
+def _tagged(text: bytes) -> Iterator[Detection]:
+    """Every licence that the identifier tags in ``text`` name."""
+    labels, one, whole = _identifiers()
+    for tag in whole.finditer(text):
+        for m in one.finditer(text, tag.start() + len("spdx license identifier"), tag.end() + 1):
+            yield Detection(labels[m[0]], m.start(), m.end(), 5 if "." in labels[m[0]] else 4, 1.0)
+
+
 def detect(text: bytes) -> list[Detection]:
     """Detections in lower-case words, with one space around each, that no other one covers."""
     if not any(m in text for m in MARKERS):
         return []
     known: dict[bytes, bool] = {}
-    found = []
+    found = list(_tagged(text)) if b"spdx" in text else []
     for rule in signature_rules():
         if known.setdefault(rule.keyword, rule.keyword in text):
             found += [Detection(rule.label, m.start(), m.end(), rule.priority, rule.score) for m in rule.pattern.finditer(text)]

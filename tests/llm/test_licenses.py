@@ -36,6 +36,25 @@ def test_longer_and_surer_detections_suppress_those_within():
     assert found("Apache License 2.0 or the MIT License") == {"apache-2.0", "mit"}
 
 
+def test_wording_short_names_and_joined_identifiers():
+    found = lambda text: {n[0] for n in notices(text)[1]}
+    for text, labels in {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": {"mit"},
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": {"bsl-1.0"},
+        "Redistribution and use in source and binary forms, with or without modification": {"bsd"},
+        "GPLv3": {"gpl-3.0"}, "under LGPLv3 or LGPLv2.1+": {"lgpl-3.0", "lgpl-2.1"}, "licensed under Apache 2.0": {"apache-2.0"},
+        "It is MIT licensed.": {"mit"}, "released under the terms of the MIT or ISC": {"mit"}, "SPDX-License-Identifier: MIT OR Apache-2.0": {"mit", "apache-2.0"},
+        "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) AND BSD-3-Clause": {"gpl-2.0", "bsd-3-clause"},
+        "Apache 2.4.1 runs under Linux": set(), "Das geht mit Apache 2": set(),
+    }.items():
+        assert found(text) == labels, text
+
+
+def test_every_sentence_passes_the_markers():
+    for _, keyword, _ in licenses.SENTENCES:
+        assert keyword.encode() in licenses.MARKERS
+
+
 def test_every_rule_can_pass_its_keyword_gate():
     assert len(signature_rules()) > 200
     for label, _, _, versions in licenses.LICENSES:
