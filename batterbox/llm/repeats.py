@@ -6,11 +6,14 @@ by that byte and carries the lengths of common prefixes along.
 
 To spread the work, every string of 200 bytes is filed under its anchor, the 32 bytes in it with the smallest hash. Equal
 strings have equal anchors at equal places, so only texts around a repeated anchor meet, already aligned. Strings in a
-row that share an anchor travel as one segment; equal segments are counted before they are gathered.
+row that share an anchor travel as one segment. Equal segments are counted and only one of them is gathered, so a passage
+costs a task as much as there are different surroundings of it. Where even those are too many for one task, they are
+filed again under longer and longer strings that must be equal too.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +29,7 @@ from batterbox.sources.tables import read_table
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
-#: Occurrences of an anchor up to which its segments are ordered in one task; beyond, single strings are counted.
+#: Different segments up to which a group is ordered in one task; a larger one is split first.
 CROWDED = 50_000
 _BLOCK = 1 << 19
 _BYTE_HASH = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
@@ -146,23 +149,29 @@ def repeated_starts(texts: list[bytes], places: list[int], length: int = REPEAT_
     return found.T
 
 
+_PIECES = ("group long, anchor long, content long, segment binary, place int, shift int, n long, least int, most int")
 _RANGES = "anchor long, content long, low int, high int"
 
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[k]) for i, (_, k) in enumerate(fields)],
+                                      names=[name for name, _ in fields])
+
+
 def _ordered(rows: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Ranges of repeated starts of the segments in a partition, which holds all segments of its anchors, sorted by them."""
+    """Ranges of repeated starts of the pieces in a partition, which holds all pieces of its groups, sorted by them."""
 
     def flush(held: list[tuple]) -> pa.RecordBatch:
-        found = repeated_starts([h[2] for h in held], [h[3] for h in held], length)
-        left, out = max(h[3] for h in held), []
-        for (anchor, content, segment, place, n), row in zip(held, found):
+        found = repeated_starts([h[3] for h in held], [h[4] for h in held], length)
+        left, out = max(h[4] for h in held), []
+        for (_, anchor, content, segment, place, shift, n), row in zip(held, found):
             starts = len(segment) - length + 1
             row = np.ones(starts, dtype=bool) if n > 1 else row[left - place : left - place + starts]
             edges = np.flatnonzero(np.diff(np.concatenate(([0], row.astype(np.int8), [0])))).tolist()
-            out += [(anchor, content, a, b - 1) for a, b in zip(edges[::2], edges[1::2])]
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)],
-                                          names=["anchor", "content", "low", "high"])
+            out += [(anchor, content, shift + a, shift + b - 1) for a, b in zip(edges[::2], edges[1::2])]
+        return _batch(out, _RANGES)
 
     held: list[tuple] = []
     for batch in rows:
@@ -175,54 +184,86 @@ def _ordered(rows: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         yield flush(held)
 
 
-def _single_strings(cut: DataFrame, length: int) -> DataFrame:
-    """The same ranges for segments of crowded anchors: every string is hashed and counted, so no anchor needs one task."""
-
-    def strings(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for anchor, content, segment, _, n in zip(*(c.to_pylist() for c in batch.columns)):
-                count = len(segment) - length + 1
-                hashes = [xxhash.xxh3_128_digest(segment[i : i + length]) for i in range(count)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([anchor] * count), pa.array([content] * count), pa.array(range(count), pa.int32()),
-                     pa.array(hashes, pa.binary()), pa.array([n] * count)],
-                    names=["anchor", "content", "low", "string", "n"])
-
-    each = cut.mapInArrow(strings, "anchor long, content long, low int, string binary, n long")
-    often = each.groupBy("string").agg(F.sum("n").alias("all")).filter("all > 1").select("string")
-    return each.join(often, "string", "left_semi").select("anchor", "content", "low", F.col("low").alias("high"))
+def _halves(rows: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every piece in two, each filed under all the bytes that its strings have in common.
 
-
-def repeated_ranges(spark: SparkSession, texts: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """Ranges of starts of repeated strings: key_a, key_b, low, high. ``texts`` has key_a, key_b and text as bytes."""
-    filed = filed_segments(texts, length)
+    A piece holds the strings that start ``least`` to ``most`` bytes before the anchor. Half as many starts leave more
+    common bytes, and with a single start these are the whole string. Equal strings always get the same group.
+    """
+    for batch in rows:
+        out = []
+        for _, anchor, content, segment, place, shift, n, least, most in zip(*(c.to_pylist() for c in batch.columns)):
+            middle = (least + most) // 2
+            for near, far in ((least, middle), (middle + 1, most)):
+                first, last = max(0, place - far), min(len(segment) - length, place - near)
+                if first <= last:
+                    common = segment[place - near : place - far + length]
+                    group = xxhash.xxh64_intdigest(common, near << 16 | far) - 2**63
+                    out.append((group, anchor, content, segment[first : last + length], place - first, shift + first, n, near, far))
+        yield _batch(out, _PIECES)
+
+
+def _piece_ranges(spark: SparkSession, pieces: DataFrame, length: int) -> DataFrame:
+    """Ranges of repeated starts in stored ``pieces``, counted from the first start of the segment they come from."""
+    found = []
+    while True:
+        crowded = stored(
+            spark,
+            pieces.groupBy("group")
+            .agg(F.count("*").alias("size"), F.min(F.xxhash64("segment", "place")).alias("one"), F.max(F.xxhash64("segment", "place")).alias("other"))
+            .filter(F.col("size") > CROWDED).selectExpr("group", "one = other as alike"),
+            "repeats/crowded")
+        small = pieces.join(crowded, "group", "left_anti").drop("least", "most")
+        found.append(small.repartition("group").sortWithinPartitions("group").mapInArrow(lambda rows: _ordered(rows, length), _RANGES))
+        if crowded.isEmpty():
+            return functools.reduce(DataFrame.union, found)
+        known = pieces.join(crowded, "group")
+        found.append(known.filter("alike").selectExpr(
+            "anchor", "content", "shift as low", f"shift + cast(octet_length(segment) as int) - {length} as high"))
+        pieces = stored(spark, known.filter("not alike").select(pieces.columns).mapInArrow(lambda rows: _halves(rows, length), _PIECES),
+                        "repeats/halves")
+
+
+def _span(low: str, high: str) -> str:
+    """A range of starts as one number; ranges are shorter than 1024."""
+    return f"({low}) * 1024L + ({high}) - ({low})"
+
+
+def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+    """Ranges of starts of repeated strings: key_a, key_b, spans (see :func:`_span`). ``texts`` has key_a, key_b and text as bytes.
+
+    Every occurrence of a segment meets one row that holds all ranges of it, so the work grows with the occurrences.
+    """
+    filed = stored(spark, filed_segments(texts, length), "repeats/filed")
     anchors = stored(
         spark,
         filed.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("content").alias("one"), F.max("content").alias("other"))
-        .filter("n > 1").selectExpr("anchor", "one <> other as mixed", f"n > {CROWDED} as crowded"),
+        .filter("n > 1").selectExpr("anchor", "one <> other as mixed"),
         "repeats/anchors")
     met = stored(spark, filed.join(anchors, "anchor"), "repeats/segments")
     kinds = (
-        met.filter("mixed").groupBy("anchor", "content", "crowded")
+        met.filter("mixed").groupBy("anchor", "content")
         .agg(F.count("*").alias("n"), F.min(F.struct("key_a", "key_b", "start", "starts", "place")).alias("at"))
     )
     wanted = kinds.groupBy("at.key_a", "at.key_b").agg(
-        F.collect_list(F.struct("anchor", "content", "n", "crowded", "at.start", "at.starts", "at.place")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.starts", "at.place")).alias("wanted"))
     cut = stored(
         spark,
-        texts.join(wanted, ["key_a", "key_b"])
+        texts.groupBy("key_a", "key_b").agg(F.first("text").alias("text")).join(wanted, ["key_a", "key_b"])
         .select("text", F.explode("wanted").alias("w"))
-        .select("w.anchor", "w.content", F.expr(f"substring(text, cast(w.start as int) + 1, w.starts + {length - 1})").alias("segment"),
-                "w.place", "w.n", "w.crowded"),
+        .selectExpr("w.anchor as group", "w.anchor", "w.content",
+                    f"substring(text, cast(w.start as int) + 1, w.starts + {length - 1}) as segment",
+                    "w.place", "0 as shift", "w.n", "0 as least", f"{length - ANCHOR_BYTES} as most"),
         "repeats/cut")
-    columns = ["anchor", "content", "segment", "place", "n"]
-    ordered = (cut.filter("not crowded").select(columns).repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(lambda rows: _ordered(rows, length), _RANGES))
-    ranges = stored(spark, ordered.union(_single_strings(cut.filter("crowded").select(columns), length)), "repeats/ranges")
-    parts = met.filter("mixed").join(ranges, ["anchor", "content"]).selectExpr(
-        "key_a", "key_b", "start + low as low", "start + high as high")
-    return met.filter("not mixed").selectExpr("key_a", "key_b", "start as low", "start + starts - 1 as high").union(parts)
+    ranges = stored(
+        spark,
+        _piece_ranges(spark, cut, length).groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("ranges")),
+        "repeats/ranges")
+    parts = met.filter("mixed").join(ranges, ["anchor", "content"]).select(
+        "key_a", "key_b", F.expr(f"transform(ranges, r -> {_span('start + r.low', 'start + r.high')})").alias("spans"))
+    whole = met.filter("not mixed").select("key_a", "key_b", F.expr(f"array({_span('start', 'start + starts - 1')})").alias("spans"))
+    return parts.union(whole).groupBy("key_a", "key_b").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 _KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
@@ -230,14 +271,15 @@ _KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_re
 
 
 @F.pandas_udf(_KEPT)
-def _without(text: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
+def _without(text: pd.Series, spans: pd.Series, length: pd.Series) -> pd.DataFrame:
     out = []
-    for whole, low, high in zip(text, lows, highs):
-        if low is None:
+    for whole, span, more in zip(text, spans, length):
+        if span is None:
             out.append((whole, 0, 0))
             continue
-        order = np.argsort(low, kind="stable")
-        low, end = np.asarray(low)[order], np.maximum.accumulate(np.asarray(high)[order])
+        span = np.sort(span)
+        low = span >> 10
+        end = np.maximum.accumulate(low + (span & 1023) + more)
         new = np.concatenate(([True], low[1:] > end[:-1]))
         begins, ends = low[new], end[np.concatenate((new[1:], [True]))]
         kept = b"".join(whole[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(whole)]))
@@ -254,12 +296,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = REPEAT_B
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     keys = {"key_a": F.xxhash64("doc_id"), "key_b": F.xxhash64("text")}
     texts = docs.select(*[c.alias(k) for k, c in keys.items()], text.alias("text"))
-    ranges = repeated_ranges(spark, texts, length).groupBy("key_a", "key_b").agg(
-        F.collect_list("low").alias("lows"), F.collect_list(F.col("high") + length).alias("highs"))
+    spans = repeated_spans(spark, texts, length)
     given = docs.select(*[c.alias(k) for k, c in keys.items()], F.struct(*docs.columns).alias("row"))
-    joined = given.join(ranges, ["key_a", "key_b"], "left")
+    joined = given.join(spans, ["key_a", "key_b"], "left")
     text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    return joined.select("row.*", _without(text, "lows", "highs").alias(into))
+    return joined.select("row.*", _without(text, "spans", F.lit(length)).alias(into))
 
 
 @F.pandas_udf(T.StringType())

@@ -53,6 +53,29 @@ def test_crowded_anchors_and_small_blocks(spark, monkeypatch):
     check(spark, texts())
 
 
+def joined_rows(spark, monkeypatch, docs) -> int:
+    kept = {}
+    store = repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda s, df, name: kept.setdefault(name, store(s, df, name)))
+    without_repeats(spark, docs).count()
+    monkeypatch.undo()
+    return kept["repeats/segments"].join(kept["repeats/ranges"], ["anchor", "content"]).count() + kept["repeats/cut"].count()
+
+
+def test_work_grows_with_the_copies(spark, monkeypatch):
+    # Made up for the test: one passage amid different words, in one case in equal rows.
+    pick = random.Random(9)
+    word = lambda n: "".join(pick.choice("abcdefghij ") for _ in range(n))
+    passage, other = word(900), word(900)
+    rows = [(i, word(300) + passage + word(300)) for i in range(80)]
+    docs = lambda given: spark.createDataFrame(given, "doc_id long, text string")
+    few, many = (joined_rows(spark, monkeypatch, docs(rows[:n])) for n in (40, 80))
+    assert 0 < many <= 2.1 * few
+    equal, near = (7, other), (8, other[:500] + "#" + other[500:])
+    few, many = (joined_rows(spark, monkeypatch, docs([equal] * n + [near])) for n in (40, 80))
+    assert 0 < many <= 2.1 * few
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert without_repeats(spark, spark.createDataFrame([], schema)).count() == 0
