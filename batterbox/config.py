@@ -68,6 +68,16 @@ SPRAY_COLORS = {
 }
 
 
+# Titles of the zone charts, by panel, and of the report's tables.
+PANEL_TITLES = {
+    "avg": "AVG By Zone",
+    "whiff": "Whiff% By Zone",
+    "left": "Pitch Percentage per Zone Vs Left Handed Pitcher",
+    "right": "Pitch Percentage per Zone Vs Right Handed Pitcher",
+}
+LINE_TITLE = "Game Statistics"
+PITCH_TYPE_TITLE = "Stats By Pitch Type"
+
 # Column headers of the report's three tables, in display order: (our column, header as printed).
 LINE_HEADERS = (
     ("pa", "PA"), ("ab", "AB"), ("h", "H"), ("singles", "1B"), ("doubles", "2B"), ("triples", "3B"), ("hr", "HR"),
@@ -144,6 +154,8 @@ class ReportConfig:
     hard_hit_lo: float = 95.0
     hard_hit_hi: float = 120.0
     min_pitches: int = 2
+    # Pitch calls that count as swings in the statistics tables.
+    swing_calls: tuple[str, ...] = SWING_CALLS
     hands: tuple[str, ...] = ("Left", "Right")
     # Largest roster that is broadcast to the pitch scan; beyond it the roster join shuffles.
     roster_broadcast_bytes: int = 32 * 1024 * 1024

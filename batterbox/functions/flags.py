@@ -23,16 +23,16 @@ def in_zone(cfg: ReportConfig = DEFAULT) -> Column:
     )
 
 
-def swing() -> Column:
-    return is_in(F.col("pitch_call"), C.SWING_CALLS)
+def swing(cfg: ReportConfig = DEFAULT) -> Column:
+    return is_in(F.col("pitch_call"), cfg.swing_calls)
 
 
 def chase(cfg: ReportConfig = DEFAULT) -> Column:
-    return ~in_zone(cfg) & swing()
+    return ~in_zone(cfg) & swing(cfg)
 
 
 def zone_swing(cfg: ReportConfig = DEFAULT) -> Column:
-    return in_zone(cfg) & swing()
+    return in_zone(cfg) & swing(cfg)
 
 
 def whiff() -> Column:

@@ -64,6 +64,16 @@ def batting_line(df: DataFrame, by: Sequence[str] = ("batter",)) -> DataFrame:
     return add_rates(counts).select(*by, *LINE_COLUMNS)
 
 
+def pitch_family_line(df: DataFrame, min_pitches: int = 2) -> DataFrame:
+    """The batting line per batter and pitch type, single-pitch types kept, beside the average that the report's table shows.
+
+    That table leaves out types below ``min_pitches``.
+    """
+    counts = df.groupBy("batter", F.col("pitch_type").alias("pitch_family")).agg(F.count(F.lit(1)).alias("pitches"), *counting_aggs())
+    lines = add_rates(counts).withColumn("in_report", F.col("pitches") >= min_pitches)
+    return lines.select("batter", "pitch_family", "pitches", "in_report", F.when(F.col("in_report"), F.col("batting_avg")).alias("report_avg"), *LINE_COLUMNS)
+
+
 def strikeout_walk_rates(df: DataFrame, by: Sequence[str] = ("batter",)) -> DataFrame:
     """Strikeouts and walks per at-bat, as the report divides them (the walk rate can pass 100)."""
     counts = df.groupBy(*by).agg(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batterbox.config import DEFAULT, ReportConfig
+from batterbox.config import DEFAULT, GRID_SWING_CALLS, SWING_CALLS, ReportConfig
 from batterbox.functions import flags
 from batterbox.functions.rounding import pct, rate, round_nearest
 
@@ -21,7 +22,7 @@ def profile_aggs(cfg: ReportConfig = DEFAULT) -> list[Column]:
     """Raw counts behind the swing and contact rates; all combine map-side."""
     return [
         F.count(F.lit(1)).alias("pitches"),
-        F.count_if(flags.swing()).alias("_swings"),
+        F.count_if(flags.swing(cfg)).alias("_swings"),
         F.count_if(flags.in_zone(cfg)).alias("_in_zone"),
         F.count_if(flags.zone_swing(cfg)).alias("_zone_swings"),
         F.count_if(flags.chase(cfg)).alias("_chases"),
@@ -131,7 +132,7 @@ def pitch_flags(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return df.select(
         "pitch_uid", "batter", "pitch_type",
         flags.in_zone(cfg).alias("in_zone"),
-        flags.swing().alias("swing"),
+        flags.swing(cfg).alias("swing"),
         flags.chase(cfg).alias("chase"),
         flags.zone_swing(cfg).alias("zone_swing"),
         flags.hard_hit(cfg).alias("hard_hit"),
@@ -142,3 +143,37 @@ def pitch_flags(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
         flags.is_bb().alias("is_bb"),
         flags.is_hbp().alias("is_hbp"),
     )
+
+
+#: Which calls are swings: in the report's tables, and when fieldable fouls count too.
+SWING_SETS = {"report": SWING_CALLS, "wide": GRID_SWING_CALLS}
+
+
+def swing_definition_effect(df: DataFrame, swing_sets: dict[str, tuple[str, ...]] = SWING_SETS, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Swing, whiff and chase rates per batter under each definition of a swing, all counted in one pass."""
+    aggs, rows = [F.count(F.lit(1)).alias("_pitches"), F.count_if(flags.in_zone(cfg)).alias("_in_zone"), F.count_if(flags.whiff()).alias("_whiffs")], []
+    for i, (name, calls) in enumerate(swing_sets.items()):
+        wider = replace(cfg, swing_calls=tuple(calls))
+        aggs += [F.count_if(flags.swing(wider)).alias(f"_swings{i}"), F.count_if(flags.zone_swing(wider)).alias(f"_zone_swings{i}"),
+                 F.count_if(flags.chase(wider)).alias(f"_chases{i}")]
+        rows.append(F.struct(F.lit(name).alias("swing_set"), F.col(f"_swings{i}").alias("swings"),
+                             F.col(f"_zone_swings{i}").alias("zone_swings"), F.col(f"_chases{i}").alias("chases")))
+    c = F.col
+    return df.groupBy("batter").agg(*aggs).select("*", F.inline(F.array(*rows))).select(
+        "batter", "swing_set", "swings", pct(c("swings"), c("_pitches")).alias("swing_pct"),
+        pct(c("zone_swings"), c("_in_zone"), on_zero=0.0).alias("zone_swing_pct"), pct(c("_whiffs"), c("swings")).alias("whiff_pct"),
+        pct(c("chases"), c("swings"), on_zero=0.0).alias("chase_pct"))
+
+
+def pitching_staff(clean: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per pitcher and pitch type: usage, speed, spin, share in the strike zone, and the batters' whiff rate and average."""
+    in_zone, c = flags.in_zone(cfg), F.col
+    each = clean.groupBy("pitcher_id", "pitch_type").agg(
+        F.min("pitcher").alias("pitcher"), F.count(F.lit(1)).alias("pitches"), F.avg("rel_speed").alias("_speed"), F.avg("spin_rate").alias("_spin"),
+        F.count_if(in_zone).alias("_inside"), F.count(in_zone).alias("_located"), F.count_if(flags.whiff()).alias("_whiffs"),
+        F.count_if(flags.swing(cfg)).alias("_swings"), F.count_if(flags.is_hit()).alias("_h"), F.count_if(flags.is_ab()).alias("_ab"))
+    total = F.sum("pitches").over(Window.partitionBy("pitcher_id"))
+    return each.select(
+        "pitcher_id", "pitch_type", "pitcher", "pitches", pct(c("pitches"), total).alias("pitch_pct"), round_nearest(c("_speed"), 1).alias("avg_speed"),
+        round_nearest(c("_spin"), 1).alias("avg_spin"), pct(c("_inside"), c("_located")).alias("zone_pct"),
+        pct(c("_whiffs"), c("_swings")).alias("whiff_pct"), rate(c("_h"), c("_ab")).alias("batting_avg"))

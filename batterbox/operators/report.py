@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batterbox.config import DEFAULT, ReportConfig
+from batterbox.config import DEFAULT, LINE_HEADERS, LINE_TITLE, OVERALL_HEADERS, PITCH_TYPE_HEADERS, PITCH_TYPE_TITLE, ReportConfig
 from batterbox.functions.text import display_name
 from batterbox.operators import batting, discipline, points, zones
 
 LINE_FIELDS = batting.LINE_COLUMNS
 PROFILE_FIELDS = discipline.PROFILE_COLUMNS
-GRID_FIELDS = ("panel", "x_bin", "y_bin", "value", "midpoint", "fill_pos", "label")
+GRID_FIELDS = ("panel", "x_bin", "y_bin", "value", "midpoint", "fill_pos", "label", "title", "x", "y")
 
 
 def report_names(roster: DataFrame) -> DataFrame:
@@ -52,6 +52,27 @@ def display_columns(table: DataFrame, headers: Sequence[tuple[str, str]], keys:
     return table.select(*keys, *extra, *[F.col(c).alias(h) for c, h in headers])
 
 
+def printed_cells(table: DataFrame, number: int, title: str | None, headers: Sequence[tuple[str, str]]) -> DataFrame:
+    """A report table as one row per printed cell, with its place, header and content (a number, or text for a pitch type)."""
+    row = F.col("row_order") if "row_order" in table.columns else F.lit(1)
+    cells = [
+        F.struct(F.lit(i).alias("column_no"), F.lit(title).cast("string").alias("title"), F.lit(header).alias("header"),
+                 (F.lit(None) if c == "pitch_type" else F.col(c)).cast("double").alias("value"),
+                 (F.col(c) if c == "pitch_type" else F.lit(None)).cast("string").alias("text"))
+        for i, (c, header) in enumerate(headers, 1)
+    ]
+    return table.select("batter", F.lit(number).alias("table_no"), row.alias("row_no"), F.inline(F.array(*cells)))
+
+
+def printed_tables(rp: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The three tables of every report, cell by cell, as any renderer can print them."""
+    return (
+        printed_cells(batting.batting_line(rp), 1, LINE_TITLE, LINE_HEADERS)
+        .union(printed_cells(discipline.overall_stats(rp, cfg), 2, None, OVERALL_HEADERS))
+        .union(printed_cells(discipline.pitch_type_stats(rp, cfg), 3, PITCH_TYPE_TITLE, PITCH_TYPE_HEADERS))
+    )
+
+
 def chart_points(rp: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """All chart points of the report in one flat table: zone dots, ball-in-play points and spray points."""
     zone = points.zone_points(rp, cfg).select(
@@ -93,7 +114,7 @@ def report_bundle(rp: DataFrame, roster: DataFrame, cfg: ReportConfig = DEFAULT)
         F.count_if(points.spray_keep()).alias("_pts_spray"),
     )
     with_rates = batting.add_rates(wide)
-    grids = zones.scale_cells(zones.heat_cells(wide, cfg=cfg)).groupBy("batter").agg(
+    grids = zones.place_tiles(zones.scale_cells(zones.heat_cells(wide, cfg=cfg)), cfg).groupBy("batter").agg(
         F.sort_array(F.collect_list(F.struct(*GRID_FIELDS))).alias("grids")
     )
     zone_points = sum((F.col(f"_pts_{name}") for name, _ in points.zone_panels(cfg)), F.lit(0))

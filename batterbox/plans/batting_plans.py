@@ -14,11 +14,9 @@ from batterbox.functions import flags
 from batterbox.functions.rounding import pct
 from batterbox.operators import batting, discipline, splits
 from batterbox.operators.cleaning import clean_pitches, feed_roster_pitches, feed_team_roster
-from batterbox.operators.feed import upsert_pitches
 from batterbox.plans import sql_text as S
-from batterbox.plans.common import fresh_output_dir, load_clean, load_roster_pitches
+from batterbox.plans.common import current_pitches, fresh_output_dir, load_clean, load_roster_pitches
 from batterbox.sources.tables import read_games, read_pitches
-from batterbox.sources.versioned import VersionedTable
 
 # ---------------------------------------------------------------- roster
 
@@ -84,12 +82,9 @@ BATTING_LINE_SQL = S.line_sql("rp", "batter")
 def batting_line_current_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The batting line after re-sent pitches are merged: each pitch counts once, in its latest version.
 
-    The feed is merged into the current pitch table (a snapshot under the shared checkpoint folder) and the line
-    reads that table, so the merge runs once and its result is what later jobs read too.
+    The line reads the current pitch table, which other jobs share; only files that it doesn't hold yet are merged first.
     """
-    table = VersionedTable(spark, fresh_output_dir(spark, "current_pitches"))
-    table.merge(read_pitches(spark, folder), upsert_pitches, key="pitch_uid")
-    return batting.batting_line(feed_roster_pitches(table.read(), cfg))
+    return batting.batting_line(feed_roster_pitches(current_pitches(spark, folder), cfg))
 
 
 BATTING_LINE_CURRENT_SQL = S.line_sql("rp", "batter", feed="current_pitches")
@@ -311,6 +306,37 @@ SELECT batter, pitch_type, pitch_pct, {S.rnd(S.div('hits', 'abs'), 3)} AS battin
 FROM k"""
 
 
+def pitch_family_line_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Batting line per batter and pitch family, beside what the report's pitch-type table shows."""
+    return batting.pitch_family_line(load_roster_pitches(spark, folder, cfg), cfg.min_pitches)
+
+
+PITCH_FAMILY_LINE_SQL = f"""WITH l AS ({S.line_sql("rp", "batter, pitch_type")}),
+t AS ({PITCH_TYPE_STATS_SQL}),
+n AS (WITH {S.clean_cte()} SELECT batter, pitch_type, CAST(count(*) AS BIGINT) AS pitches FROM rp GROUP BY 1, 2)
+SELECT l.batter, l.pitch_type AS pitch_family, n.pitches, t.batter IS NOT NULL AS in_report, t.batting_avg AS report_avg,
+  l.pa, l.ab, l.h, l.singles, l.doubles, l.triples, l.hr, l.so, l.bb, l.hbp, l.batting_avg, l.obp, l.slg, l.ops
+FROM l JOIN n USING (batter, pitch_type) LEFT JOIN t ON t.batter = l.batter AND t.pitch_type = l.pitch_type"""
+
+
+def swing_definition_effect_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """How each batter's swing, whiff and chase rates move when fieldable fouls count as swings too."""
+    return discipline.swing_definition_effect(load_roster_pitches(spark, folder, cfg), cfg=cfg)
+
+
+def _swing_rows_sql(name: str, swing: str) -> str:
+    return f"""SELECT batter, '{name}' AS swing_set, {S.cnt(swing)} AS swings, {S.cnt('TRUE')} AS n, {S.cnt(S.IN_ZONE)} AS iz,
+  {S.cnt(f'{S.IN_ZONE} AND {swing}')} AS zsw, {S.cnt(f'(NOT {S.IN_ZONE}) AND {swing}')} AS ch,
+  {S.cnt(S.eq('pitch_call', 'StrikeSwinging'))} AS wh FROM rp GROUP BY batter"""
+
+
+SWING_DEFINITION_EFFECT_SQL = f"""WITH {S.clean_cte()},
+p AS ({_swing_rows_sql('report', S.SWING)} UNION ALL {_swing_rows_sql('wide', S.GRID_SWING)})
+SELECT batter, swing_set, swings, {S.pct_sql('swings', 'n')} AS swing_pct, {S.pct_sql('zsw', 'iz', '0.0e0')} AS zone_swing_pct,
+  {S.pct_sql('wh', 'swings')} AS whiff_pct, {S.pct_sql('ch', 'swings', '0.0e0')} AS chase_pct
+FROM p"""
+
+
 def count_state_discipline_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return discipline.count_state_discipline(load_roster_pitches(spark, folder, cfg), cfg)
 

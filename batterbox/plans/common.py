@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batterbox.config import DEFAULT, ReportConfig
 from batterbox.operators.cleaning import clean_pitches, feed_roster_pitches
+from batterbox.operators.feed import upsert_pitches
 from batterbox.sources.tables import read_pitches
+from batterbox.sources.versioned import MergedTable
 
 
 def load_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +40,27 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def standing_dir(spark: SparkSession, name: str, table: DataFrame) -> str:
+    """The folder where job ``name`` keeps what it has made of a stored ``table``, the same in every run.
+
+    A table that is written anew (its first file has another time) gets another folder; one that only grows keeps it.
+    """
+    first = min(table.inputFiles())
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(first)
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    key = hashlib.md5(f"{first} {status.getModificationTime()} {status.getLen()}".encode()).hexdigest()
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/batterbox/{name}/{key}"
+
+
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for one run of job ``name``."""
     return os.path.join(shared_dir(spark), "batterbox", name, uuid.uuid4().hex)
+
+
+def current_pitches(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every pitch of a feed, from a standing table that takes in new files of the feed first."""
+    feed = read_pitches(spark, folder)
+    table = MergedTable(spark, standing_dir(spark, "current_pitches", feed), upsert_pitches)
+    table.merge_files(feed.inputFiles())
+    return table.read()

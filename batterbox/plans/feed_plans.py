@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from batterbox.config import DEFAULT, PITCH_COLUMNS, PITCH_TEXT_COLUMNS, ReportConfig
 from batterbox.operators import feed, quality
 from batterbox.plans import sql_text as S
-from batterbox.plans.common import fresh_output_dir, load_clean, load_roster_pitches
+from batterbox.plans.common import current_pitches, load_clean, load_roster_pitches
 from batterbox.sources.tables import read_games, read_pitches, read_players
-from batterbox.sources.versioned import VersionedTable
 
 
 def duplicate_pitches_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +41,8 @@ FROM d GROUP BY pitch_uid HAVING count(*) >= 2"""
 
 
 def upsert_pitches_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the whole feed into a current pitch table written under the shared checkpoint folder."""
-    table = VersionedTable(spark, fresh_output_dir(spark, "current_pitches"))
-    table.merge(read_pitches(spark, folder), feed.upsert_pitches, key="pitch_uid")
-    return table.read()
+    """The current pitch table, after those files of the feed were merged that it didn't hold yet."""
+    return current_pitches(spark, folder)
 
 
 UPSERT_PITCHES_SQL = f"WITH {S.CURRENT_PITCHES_CTE} SELECT * FROM current_pitches"

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from batterbox.config import DEFAULT, LINE_HEADERS, OVERALL_HEADERS, PITCH_TYPE_HEADERS, ReportConfig
+from batterbox.config import DEFAULT, LINE_HEADERS, LINE_TITLE, OVERALL_HEADERS, PITCH_TYPE_HEADERS, PITCH_TYPE_TITLE, ReportConfig
 from batterbox.operators import report
 from batterbox.operators.cleaning import clean_pitches, feed_team_roster, restrict_to_roster
 from batterbox.plans import sql_text as S
-from batterbox.plans.batting_plans import batting_line_job, overall_stats_job, pitch_type_stats_job
-from batterbox.plans.common import fresh_output_dir
-from batterbox.sources.export_csv import classified_lines, typed_pitches
+from batterbox.plans.batting_plans import (
+    BATTING_LINE_SQL, OVERALL_STATS_SQL, PITCH_TYPE_STATS_SQL, batting_line_job, overall_stats_job, pitch_type_stats_job)
+from batterbox.plans.common import fresh_output_dir, load_roster_pitches, standing_dir
+from batterbox.sources.export_loader import ExportLoader
 from batterbox.sources.tables import read_export_lines, read_pitches
 
 
@@ -25,10 +28,10 @@ def _roster_and_pitches(pitches: DataFrame, cfg: ReportConfig):
 
 
 def report_manifest_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """One row per rostered batter naming their report, stored as the reports' manifest and read back."""
-    target = f"{fresh_output_dir(spark, 'reports')}/manifest"
-    report.report_names(feed_team_roster(read_pitches(spark, folder), cfg)).write.parquet(target)
-    return spark.read.parquet(target)
+    """One row per rostered batter naming their report, as stored beside the reports."""
+    target = fresh_output_dir(spark, "reports")
+    write_reports_to(spark, folder, target, cfg)
+    return spark.read.parquet(f"{target}/manifest")
 
 
 def printed_batting_line_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -46,6 +49,25 @@ def printed_overall_job(spark: SparkSession, folder: str, cfg: ReportConfig = DE
     return report.display_columns(overall_stats_job(spark, folder, cfg), OVERALL_HEADERS)
 
 
+def printed_report_tables_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The three tables of every report as printed: one row per cell."""
+    return report.printed_tables(load_roster_pitches(spark, folder, cfg), cfg)
+
+
+def _cells_sql(table: str, number: int, title: str | None, headers: tuple[tuple[str, str], ...]) -> str:
+    row = "row_order" if number == 3 else "1"
+    return "\nUNION ALL ".join(
+        f"SELECT batter, {number} AS table_no, {row} AS row_no, {i} AS column_no, {S.quoted(title)} AS title, {S.quoted(header)} AS header, "
+        + ("NULL::DOUBLE AS value, pitch_type AS text" if c == "pitch_type" else f"CAST({c} AS DOUBLE) AS value, NULL::VARCHAR AS text")
+        + f" FROM {table}" for i, (c, header) in enumerate(headers, 1))
+
+
+PRINTED_REPORT_TABLES_SQL = f"""WITH l AS ({BATTING_LINE_SQL}), o AS ({OVERALL_STATS_SQL}), t AS ({PITCH_TYPE_STATS_SQL})
+{_cells_sql("l", 1, LINE_TITLE, LINE_HEADERS)}
+UNION ALL {_cells_sql("o", 2, None, OVERALL_HEADERS)}
+UNION ALL {_cells_sql("t", 3, PITCH_TYPE_TITLE, PITCH_TYPE_HEADERS)}"""
+
+
 REPORT_MANIFEST_SQL = f"""WITH {S.clean_cte()},
 n AS (
   SELECT batter,
@@ -104,9 +126,27 @@ def hitter_reports_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEF
     return spark.read.parquet(f"{target}/records")
 
 
+def report_exports(spark: SparkSession, lines: DataFrame, target: str, cfg: ReportConfig = DEFAULT) -> str:
+    """Load the device's export files into ``target`` and store the reports of all loaded files; returns the reports' folder.
+
+    Files load once; rejected lines go to the load's quarantine with their reasons. Reports lie under a digest of the files
+    they are made of, and their manifest comes last. So a second run over the same files writes nothing, and a run that
+    was stopped is made up for by the next.
+    """
+    loader = ExportLoader(spark, f"{target}/exports")
+    loader.load(lines)
+    attempts = f"{target}/reports/{loader.state()}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{attempts}/*/manifest/_SUCCESS")
+    finished = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if finished:
+        return f"{attempts}/{finished[0].getPath().getParent().getParent().getName()}"
+    folder = f"{attempts}/{uuid.uuid4().hex}"
+    write_reports_of(loader.pitches(), folder, cfg)
+    return folder
+
+
 def export_hitter_reports_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """From the device's CSV export lines to one stored report per rostered batter; returns the stored records."""
-    target = fresh_output_dir(spark, "export_reports")
-    typed_pitches(classified_lines(read_export_lines(spark, folder))).write.parquet(f"{target}/pitches")
-    write_reports_of(spark.read.parquet(f"{target}/pitches"), target, cfg)
-    return spark.read.parquet(f"{target}/records")
+    """From the device's CSV export lines to one stored report per rostered batter: their titles, pitches and batting lines."""
+    lines = read_export_lines(spark, folder)
+    stored = report_exports(spark, lines, standing_dir(spark, "export_reports", lines), cfg)
+    return spark.read.parquet(f"{stored}/records").select("batter", "title", "overall.pitches", "batting_line.*")

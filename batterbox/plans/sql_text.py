@@ -51,6 +51,10 @@ rp AS (
 )"""
 
 
+def quoted(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("'", "''") + "'"
+
+
 def isin(col: str, *values: str) -> str:
     vals = ", ".join(f"'{v}'" for v in values)
     return f"COALESCE({col} IN ({vals}), FALSE)"

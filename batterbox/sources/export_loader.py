@@ -45,6 +45,11 @@ class ExportLoader:
     def rejected(self) -> DataFrame:
         return self._committed("quarantine")
 
+    def state(self) -> str:
+        """A digest of the loaded files: the same as long as no other file is loaded, whatever their order."""
+        files, total = self.manifest().select(F.count("*"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()
+        return f"{files}-{abs(int(total or 0)):x}"
+
     def load(self, lines: DataFrame) -> str:
         """Load every file of ``lines`` not yet in the manifest; returns this run's id.
 
@@ -54,6 +59,8 @@ class ExportLoader:
         manifest = self.manifest()
         if manifest is not None:
             lines = lines.join(manifest.select("file_name"), "file_name", "left_anti")
+            if lines.isEmpty():
+                return run_id
         parsed = export_csv.parsed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             checks = export_csv.file_checks(parsed)

@@ -6,7 +6,8 @@ the feed delivers rows up to weeks late and every late row must still count. Pas
 bounds the state instead, at the price of dropping rows later than that.
 
 Results go to snapshot tables keyed by the micro-batch id: a retried batch writes a fresh attempt of the same
-snapshot, readers take the newest complete one, and nothing is overwritten in place.
+snapshot, readers take the newest complete one, and nothing is overwritten in place. A running job retires its own older
+snapshots.
 
 The roster is not known in advance in a stream (a batter becomes rostered when a pitch for the team arrives),
 so the aggregates carry a per-batter ``rostered`` flag over all cleaned pitches and the result is filtered on it.
@@ -28,7 +29,13 @@ from batterbox.functions.text import present
 from batterbox.operators.batting import LINE_COLUMNS, add_rates, counting_aggs
 from batterbox.operators.cleaning import clean_pitches
 from batterbox.operators.zones import zone_share_from_cells
-from batterbox.sources.versioned import VersionedTable
+from batterbox.sources.versioned import MergedTable, VersionedTable
+
+
+#: Snapshots that a running job leaves for readers that are still at them.
+KEPT_SNAPSHOTS = 5
+#: Micro-batches of changes after which they are written as one table.
+COMPACT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -106,6 +113,7 @@ def _snapshot_sink(table: VersionedTable, finish):
         batch.persist()  # the result reads it several times; the state is updated once
         try:
             table.write(finish(batch), version=int(batch_id) + 1)
+            table.retire(KEPT_SNAPSHOTS)
         finally:
             batch.unpersist()
 
@@ -140,22 +148,30 @@ def start_zone_share(
 def start_game_counts(
     feed: DataFrame, paths: StreamPaths, allowed_lateness: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Hourly pitch counts per game and batting team; each micro-batch appends the windows it changed."""
+    """Hourly pitch counts per game and batting team; each micro-batch appends the windows it changed.
+
+    From time to time the changes are written as one table, so that neither storage nor reads grow with the batches.
+    """
+    table = MergedTable(feed.sparkSession, paths.output, _latest_counts)
+
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(int(batch_id))).write.mode("append").parquet(
-            f"{paths.output}/batch={int(batch_id):012d}"
-        )
+        table.merge(batch.withColumn("_batch", F.lit(int(batch_id))), version=int(batch_id) + 1)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            table.compact(KEPT_SNAPSHOTS)
 
     return _start(game_count_updates(feed, allowed_lateness), "update", append_changes, paths, available_now,
                   "live_game_counts")
 
 
+def _latest_counts(changes: DataFrame) -> DataFrame:
+    """For every window the value from the latest micro-batch that changed it."""
+    latest = changes.groupBy("game_uid", "batter_team", "window_start").agg(F.max(F.struct("_batch", "pitches")).alias("v"))
+    return latest.select("game_uid", "batter_team", "window_start", "v.pitches", "v._batch")
+
+
 def read_game_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current counts: for every window the value from the latest micro-batch that changed it."""
-    changes = spark.read.parquet(output)
-    latest = changes.groupBy("game_uid", "batter_team", "window_start").agg(
-        F.max_by("pitches", "_batch").alias("pitches")
-    )
+    """Current counts of every game, batting team and hour."""
+    latest = MergedTable(spark, output, _latest_counts).read()
     return latest.select("game_uid", "batter_team", "window_start", F.col("pitches").cast("bigint"))
 
 

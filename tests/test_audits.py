@@ -66,10 +66,9 @@ def test_exit_speed_quantiles(spark):
 
 def test_reports_from_export_lines(spark, scratch_dir):
     _lines(spark, _line("p1"), _line("p2", "Out"), _line("p3", "HomeRun", "1"), _line("p4", "Out"), "broken").write.parquet(f"{scratch_dir}/export_lines.parquet")
-    (record,) = export_hitter_reports_job(spark, scratch_dir, ReportConfig(team="OWL_TST")).select("batter", F.col("batting_line.*")).collect()
-    line = record.asDict()
-    assert record.batter == "Doe, Alex"
-    assert {line["ab"], line["h"], line["hr"]} == {4, 2, 1}
+    (record,) = export_hitter_reports_job(spark, scratch_dir, ReportConfig(team="OWL_TST")).collect()
+    assert (record.batter, record.title) == ("Doe, Alex", "Alex Doe Hitting Report")
+    assert (record.pitches, record.ab, record.h, record.hr) == (4, 4, 2, 1)
 
 
 def test_repeats_and_corrections_tell_which_column_holds_a_null(spark):

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from batterbox.operators.feed import duplicate_pitches, pitch_corrections, upsert_pitches
-from batterbox.sources.versioned import VersionedTable
+from batterbox.sources.versioned import MergedTable
 
 T0 = dt.datetime(2026, 4, 1, 12, 0, 0)
 
@@ -25,7 +28,7 @@ def feed(spark):
 
 
 def as_set(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_latest_version_wins(spark):
@@ -38,10 +41,31 @@ def test_batches_and_reapplies_give_the_same_table(spark, scratch_dir):
     rows = feed(spark)
     whole = as_set(upsert_pitches(rows))
     parts = rows.randomSplit([0.5, 0.5], seed=3)
-    table = VersionedTable(spark, f"{scratch_dir}/current")
+    table = MergedTable(spark, f"{scratch_dir}/current", upsert_pitches)
     for part in [parts[1], parts[0], parts[1]]:
-        table.merge(part, upsert_pitches, key="pitch_uid")
+        table.merge(part)
     assert as_set(table.read()) == whole
+    table.compact()
+    assert as_set(table.read()) == whole and not table._pending()
+    table.merge(parts[0])
+    assert as_set(MergedTable(spark, f"{scratch_dir}/current", upsert_pitches).read()) == whole
+
+
+def test_an_interrupted_merge_is_made_up_for(spark, scratch_dir):
+    rows, feed_dir = feed(spark), f"{scratch_dir}/feed"
+    rows.filter("pitch_uid < 'p2'").coalesce(1).write.parquet(feed_dir)
+    table = MergedTable(spark, f"{scratch_dir}/current", upsert_pitches)
+    first = table.merge_files(spark.read.parquet(feed_dir).inputFiles())
+    rows.filter("pitch_uid >= 'p2'").coalesce(1).write.mode("append").parquet(feed_dir)
+    files = spark.read.parquet(feed_dir).inputFiles()
+    # Made up for the test: a task that fails midway, as a lost executor or a full disk would make it.
+    table.reducer = lambda df: upsert_pitches(df).filter(F.when(F.col("pitch_uid") == "p4", F.raise_error(F.lit("stopped"))).isNull())
+    with pytest.raises(Exception, match="stopped"):
+        table.merge_files(files)
+    again = MergedTable(spark, f"{scratch_dir}/current", upsert_pitches)
+    assert as_set(again.read()) == as_set(upsert_pitches(rows.filter("pitch_uid < 'p2'")))
+    assert set(again.merge_files(files)) == set(files) - set(first) and again.merge_files(files) == []
+    assert as_set(again.read()) == as_set(upsert_pitches(rows))
 
 
 def test_duplicates_and_corrections(spark):

@@ -61,3 +61,19 @@ def test_json_records_equal_the_bundle(spark, scratch_dir):
         return sorted((r["batter"], repr(r.asDict(recursive=True))) for r in df.collect())
 
     assert rows(stored) == rows(built)
+
+
+def test_reports_from_exports_are_made_once(spark, scratch_dir):
+    from batterbox.sources.export_loader import ExportLoader
+    from batterbox.sources.tables import read_export_lines
+
+    lines = read_export_lines(spark, os.path.join(data_root(), "sf0.001"))
+    files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(scratch_dir) for f in names)
+    stored = report_plans.report_exports(spark, lines, scratch_dir)
+    before = files()
+    assert report_plans.report_exports(spark, lines.orderBy("line"), scratch_dir) == stored and files() == before
+    records = {r["batter"]: r for r in spark.read.parquet(f"{stored}/records").collect()}
+    loader = ExportLoader(spark, f"{scratch_dir}/exports")
+    assert records and loader.rejected().filter("reason is null").isEmpty() and not loader.rejected().isEmpty()
+    assert {c["title"] for c in next(iter(records.values()))["grids"]} == {
+        "AVG By Zone", "Whiff% By Zone", "Pitch Percentage per Zone Vs Left Handed Pitcher", "Pitch Percentage per Zone Vs Right Handed Pitcher"}
