@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from batterbox.llm.tables import small_batches, stored
 from batterbox.sources.tables import read_table
 
-#: Words in the dictionary, most frequent first, and their longest length: together they bound what every task holds.
+#: Most words in the dictionary and their longest length: together they bound what every task holds.
 DICTIONARY_WORDS = 1 << 18
 DICTIONARY_BYTES = 24
 
@@ -34,7 +34,10 @@ def _text() -> Column:
 
 
 def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> dict[bytes, int]:
-    """Codes of the most frequent words of all of ``docs``, 0 being the most frequent; ties go by the word."""
+    """Codes of the frequent words of all of ``docs``, 0 being the most frequent; ties go by the word.
+
+    A word is frequent if it is at least one in ``words`` of all words that the texts have room for, so no more than ``words`` are.
+    """
 
     def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -49,9 +52,10 @@ def dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> dict[bytes, in
         yield flush()
 
     seen = small_batches(docs.select(_text().cast("binary").alias("text"))).mapInArrow(counted, "word binary, n long")
-    ranked = (seen.filter(F.octet_length("word") <= DICTIONARY_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(words))
-    return {bytes(r.word): code for code, r in enumerate(ranked.collect())}
+    room = docs.agg(F.sum(F.octet_length(_text()) + 1)).first()[0] or 0
+    often = seen.filter(F.octet_length("word") <= DICTIONARY_BYTES).groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") * 2 * words >= room)
+    ranked = sorted((-r.n, bytes(r.word)) for r in often.collect())
+    return {word: code for code, (_, word) in enumerate(ranked)}
 
 
 class Codes(dict):

@@ -15,9 +15,10 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.components import connected_components
@@ -32,6 +33,8 @@ RARE = 50
 #: Tokens and sets of a cluster that are compared in one go.
 BLOCK_TOKENS = 2_000_000
 BLOCK_SETS = 20_000
+#: Size of the map of texts that are read again. With very many more such texts it lets most others through to the join.
+MAP_BITS = 1 << 26
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
 
@@ -98,34 +101,46 @@ def classes(n: int) -> set[int]:
     return {1 << (m // 20).bit_length() - 1 if m >= 20 else 0 for m in sizes}
 
 
-def keys(n: int, tokens: np.ndarray, frequent: np.ndarray) -> set[int]:
-    """Keys of a set of ``n``: its repeated prefix ``tokens`` if rare, else pairs of them from one class.
+def least_common(n: int) -> int:
+    """How many prefix tokens a set of ``n`` has in common with any similar one, at least."""
+    return _missing(-(-n * SIMILAR // 100)) + 1
 
-    A similar set lacks at most d of the 2d + 1 prefix tokens. With at most d classes, if no rare token is shared, two
-    tokens of some class are.
+
+def keys(n: int, tokens: np.ndarray, times: np.ndarray) -> set[int]:
+    """Keys of a set of ``n`` from its prefix ``tokens`` that ``times`` prefixes hold: rare ones, then pairs of frequent ones.
+
+    The rarest come first, and only as many as needed: at most ``lacking`` of the tokens are not shared with a similar set.
+    So one of any lacking + 1 rare tokens is shared. A class counts for one less than it has tokens, as a pair must be shared.
     """
-    found = set(tokens[~frequent].tolist())
-    common = np.sort(tokens[frequent])
-    for dealt in classes(n):
+    order = np.lexsort((tokens, times))
+    tokens, lacking = tokens[order], len(tokens) - least_common(n)
+    rare = int(np.count_nonzero(times <= RARE))
+    found = set(tokens[: min(rare, lacking + 1)].tolist())
+    for dealt in classes(n) if rare <= lacking else ():
         if not dealt:
-            found.update(common.tolist())
+            found.update(tokens[rare : lacking + 1].tolist())
             continue
-        place = common & (dealt - 1)
-        for members in (common[place == c].tolist() for c in np.unique(place)):
-            found.update(hash((dealt, pair)) for pair in combinations(members, 2))
+        counted, held = rare, {}
+        for token in tokens[rare:].tolist():
+            members = held.setdefault(token & (dealt - 1), [])
+            found.update(hash((dealt, other, token)) for other in members)
+            counted += bool(members)
+            members.append(token)
+            if counted > lacking:
+                break
     return found
 
 
 def _keyed(tokens: DataFrame) -> DataFrame:
-    """(set, key) from rows of set, n, tokens and frequent."""
+    """(set, key) from rows of set, n, tokens and times."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [(name, key) for name, n, held, frequent in zip(*(c.to_pylist() for c in batch.columns))
-                     for key in keys(n, np.array(held), np.array(frequent))]
+            found = [(name, key) for name, n, held, times in zip(*(c.to_pylist() for c in batch.columns))
+                     for key in keys(n, np.array(held), np.array(times))]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["set", "key"])
 
-    return tokens.select("set", "n", "tokens", "frequent").mapInArrow(batches, "set long, key long")
+    return tokens.select("set", "n", "tokens", "times").mapInArrow(batches, "set long, key long")
 
 
 def similar_groups(sets: list[np.ndarray]) -> np.ndarray:
@@ -180,16 +195,31 @@ def _linked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(names, sets)
 
 
+def _among(spark: SparkSession, texts: DataFrame, column: str) -> Column:
+    """A test on ``column``, a hash, that all of ``texts`` pass and few others do, so that these are not shuffled."""
+    at = F.pmod(column, F.lit(MAP_BITS))
+    words = texts.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(MAP_BITS >> 6, dtype=np.int64)
+    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    shared = spark.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def among(hashes: pd.Series) -> pd.Series:
+        place = hashes.to_numpy() % MAP_BITS
+        return pd.Series(shared.value[place >> 6] >> (place & 63) & 1 == 1)
+
+    return among(column)
+
+
 def _clusters(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """(set, cluster, blocks): sets tied by common keys. Similar ones always share a cluster."""
     prefix = sets.filter("n > 0").select("set", "n", F.explode("prefix").alias("token"))
-    often = stored(spark, prefix.groupBy("token").count().filter("count > 1").select("token", (F.col("count") > RARE).alias("frequent")),
-                   "overlaps/tokens")
-    # A similar set has at least this many of its prefix tokens in common with another.
+    often = stored(spark, prefix.groupBy("token").agg(F.count("*").alias("times")).filter("times > 1"), "overlaps/tokens")
     least = F.floor(F.ceil(F.col("n") * SIMILAR / 100) * (100 - SIMILAR) / 100) + 1
     repeated = (prefix.join(often, "token").groupBy("set", "n")
-                .agg(F.collect_list(F.struct("token", "frequent")).alias("found")).filter(F.size("found") >= least)
-                .selectExpr("set", "n", "found.token as tokens", "found.frequent as frequent"))
+                .agg(F.collect_list(F.struct("token", "times")).alias("found")).filter(F.size("found") >= least)
+                .selectExpr("set", "n", "found.token as tokens", "found.times as times"))
     keyed = stored(spark, _keyed(repeated), "overlaps/keys")
     first = keyed.groupBy("key").agg(F.min("set").alias("first"), F.count("*").alias("size")).filter("size > 1")
     ties = keyed.join(first, "key").filter("set <> first").select(F.col("set").alias("a"), F.col("first").alias("b")).distinct()
@@ -217,7 +247,8 @@ def overlapping(spark: SparkSession, docs: DataFrame, key: str = "doc_id") -> Da
         "overlaps/sets")
     clusters = _clusters(spark, sets)
     wanted = stored(spark, clusters.join(sets, "set").select("at.*", "set", "cluster", "blocks"), "overlaps/clusters")
-    texts = given.select("text_a", "text_b", "text").join(wanted, ["text_a", "text_b"]).select("set", "cluster", "blocks", "text")
+    again = given.select("text_a", "text_b", "text").filter(_among(spark, wanted, "text_a"))
+    texts = again.join(wanted, ["text_a", "text_b"]).select("set", "cluster", "blocks", "text")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()

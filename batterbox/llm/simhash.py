@@ -22,6 +22,7 @@ from batterbox.sources.tables import read_table
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 MAX_BITS = 2
+_BLOCK = 1 << 16
 
 
 def simhash(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
@@ -37,10 +38,13 @@ def simhash(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     if len(parts) <= words:
         return digest(joined, HASH_SEED)
     ends = np.cumsum([len(p) + 1 for p in parts])
-    starts = np.concatenate(([0], ends[: len(parts) - words])).tolist()
-    hashes = [digest(joined[a:b], HASH_SEED) for a, b in zip(starts, (ends[words - 1 :] - 1).tolist())]
-    bits = np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    most = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
+    starts, ends = np.concatenate(([0], ends[: len(parts) - words])), ends[words - 1 :] - 1
+    ones = np.zeros(64, dtype=np.int64)
+    for at in range(0, len(starts), _BLOCK):  # a long text would take 64 times its shingles at once
+        some = slice(at, at + _BLOCK)
+        hashes = [digest(joined[a:b], HASH_SEED) for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+        ones += np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    most = 2 * ones > len(starts)
     return int.from_bytes(np.packbits(most).tobytes(), "big")
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from batterbox.llm import overlaps
@@ -65,11 +66,14 @@ def test_similar_sets_share_a_key():
             if 100 * len(a & other) < 90 * len(a | other):
                 break
             b = other
+        prefixes = [sorted(s)[: 2 * (len(s) // 10) + 1] for s in (a, b)]
+        both = sorted(set(prefixes[0]) & set(prefixes[1]))
+        extra = [pick.sample(sorted(set(p) - set(both)), pick.randrange(len(set(p) - set(both)) + 1)) for p in prefixes]
         found = []
-        for s in (a, b):
-            prefix = overlaps.np.array(sorted(s)[: 2 * (len(s) // 10) + 1])
-            prefix = prefix[overlaps.np.isin(prefix, sorted(set(sorted(a)[: 2 * (len(a) // 10) + 1]) & set(sorted(b)[: 2 * (len(b) // 10) + 1])))]
-            found.append(overlaps.keys(len(s), prefix, prefix % 7 > 0))
+        for s, more in zip((a, b), extra):
+            tokens = np.array(both + more)
+            assert len(both) >= overlaps.least_common(len(s))
+            found.append(overlaps.keys(len(s), tokens, np.where(tokens % 7 > 0, 60 + tokens % 3, 2 + tokens % 5)))
         assert found[0] & found[1], (a, b)
 
 

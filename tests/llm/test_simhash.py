@@ -28,6 +28,13 @@ def brute_groups(prints: list[int]) -> list[int]:
     return group
 
 
+def test_long_texts_are_summed_in_blocks(monkeypatch):
+    text = " ".join(str(i * i) for i in range(1000))
+    whole = simhash(text.encode())
+    monkeypatch.setattr("batterbox.llm.simhash._BLOCK", 7)
+    assert simhash(text.encode()) == whole == brute_print(text)
+
+
 def test_masks_cover_every_pair_of_bits():
     masks = covering_masks(2)
     assert len(masks) == 7
