@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batterbox.operators.feed import duplicate_pitches, pitch_corrections, upsert_pitches
-from batterbox.sources.versioned import MergedTable
+from batterbox.sources.versioned import MergedTable, VersionedTable
 
 T0 = dt.datetime(2026, 4, 1, 12, 0, 0)
 
@@ -68,6 +68,16 @@ def test_an_interrupted_merge_is_made_up_for(spark, scratch_dir):
     assert as_set(again.read()) == as_set(upsert_pitches(rows))
 
 
+def test_retiring_leaves_the_newest_and_other_runs(spark, scratch_dir):
+    rows = spark.range(1)
+    VersionedTable(spark, scratch_dir).write(rows)
+    table = VersionedTable(spark, scratch_dir)
+    for _ in range(4):
+        table.write(rows)
+        table.retire(2)
+    assert [number for number, _, _ in table._snapshot_dirs()] == [1, 4, 5]
+
+
 def test_duplicates_and_corrections(spark):
     rows = feed(spark)
     dups = as_set(duplicate_pitches(rows))
