@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -270,12 +270,11 @@ _KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_re
                       T.StructField("n_spans", T.LongType())])
 
 
-@F.pandas_udf(_KEPT)
-def _without(text: pd.Series, spans: pd.Series, length: pd.Series) -> pd.DataFrame:
-    out = []
+def _cut(text: pd.Series, spans: pd.Series, length: pd.Series) -> Iterator[tuple[bytes, int, int]]:
+    """What is left of each text, the bytes removed and the runs that they formed."""
     for whole, span, more in zip(text, spans, length):
         if span is None:
-            out.append((whole, 0, 0))
+            yield whole, 0, 0
             continue
         span = np.sort(span)
         low = span >> 10
@@ -283,29 +282,37 @@ def _without(text: pd.Series, spans: pd.Series, length: pd.Series) -> pd.DataFra
         new = np.concatenate(([True], low[1:] > end[:-1]))
         begins, ends = low[new], end[np.concatenate((new[1:], [True]))]
         kept = b"".join(whole[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(whole)]))
-        out.append((kept, int((ends - begins).sum()), len(begins)))
-    return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
+        yield kept, int((ends - begins).sum()), len(begins)
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES, into: str = "repeats") -> DataFrame:
-    """``docs`` with a column ``into`` (kept binary, n_removed, n_spans): its text without repeated passages.
+@F.pandas_udf(_KEPT)
+def _without(text: pd.Series, spans: pd.Series, length: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(list(_cut(text, spans, length)), columns=_KEPT.names)
 
-    Every column stays. A null text counts as empty; texts below ``length`` bytes never change. Repeated rows repeat each
-    other's text and lose it.
-    """
+
+@F.pandas_udf(T.StringType())
+def _readable(text: pd.Series, spans: pd.Series, length: pd.Series) -> pd.Series:
+    """The text that is left, or null where nothing was removed."""
+    return pd.Series([kept.decode("utf-8", "ignore") if removed else None for kept, removed, _ in _cut(text, spans, length)], dtype=object)
+
+
+def _with_spans(spark: SparkSession, docs: DataFrame, length: int) -> tuple[DataFrame, Column, Column]:
+    """``docs`` as (row, spans), and the arguments that tell a function what to cut from each text."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     keys = {"key_a": F.xxhash64("doc_id"), "key_b": F.xxhash64("text")}
-    texts = docs.select(*[c.alias(k) for k, c in keys.items()], text.alias("text"))
-    spans = repeated_spans(spark, texts, length)
+    spans = repeated_spans(spark, docs.select(*[c.alias(k) for k, c in keys.items()], text.alias("text")), length)
     given = docs.select(*[c.alias(k) for k, c in keys.items()], F.struct(*docs.columns).alias("row"))
-    joined = given.join(spans, ["key_a", "key_b"], "left")
-    text = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    return joined.select("row.*", _without(text, "spans", F.lit(length)).alias(into))
+    return given.join(spans, ["key_a", "key_b"], "left"), F.coalesce(F.col("row.text"), F.lit("")).cast("binary"), F.col("spans")
 
 
-@F.pandas_udf(T.StringType())
-def _readable(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda data: data.decode("utf-8", "ignore"))
+def without_repeats(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES, into: str = "repeats") -> DataFrame:
+    """``docs`` with a column ``into`` (kept binary, n_removed, n_spans): its text without repeated passages.
+
+    Every column stays. A null text counts as empty; texts below ``length`` bytes never change. Repeated rows repeat each
+    other's text and lose it.
+    """
+    found, text, spans = _with_spans(spark, docs, length)
+    return found.select("row.*", _without(text, spans, F.lit(length)).alias(into))
 
 
 def shortened(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -313,9 +320,11 @@ def shortened(spark: SparkSession, docs: DataFrame, length: int = REPEAT_BYTES)
 
     Rows stay even if nothing of their text does. Null texts stay null.
     """
-    found = without_repeats(spark, docs, length, "_repeats")
-    text = F.when(F.col("_repeats.n_removed") > 0, _readable("_repeats.kept")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found, text, spans = _with_spans(spark, docs, length)
+    left = F.coalesce("left", "row.text")
+    changed = {"text": left, "n_chars": F.length(left).cast("long")}
+    return found.select("row", _readable(text, spans, F.lit(length)).alias("left")).select(
+        *[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
