@@ -7,7 +7,7 @@ a pitch re-sent very many times (a hot key) reaches the exchange as one partial
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,25 @@ def upsert_pitches(rows: DataFrame, current: DataFrame | None = None) -> DataFra
     )
 
 
+def pitch_versions(rows: DataFrame) -> DataFrame:
+    """One row per ``pitch_uid`` and ``received_at``: exact repeats collapse, and of differing rows the greatest stays.
+
+    The result doesn't depend on how the rows are split into batches, so it can be merged batch by batch.
+    """
+    others = [c for c in rows.columns if c not in ("pitch_uid", "received_at")]
+    kept = rows.groupBy("pitch_uid", "received_at").agg(F.max(F.struct(*others)).alias("_v"))
+    return kept.select(*[F.col(f"_v.{c}").alias(c) if c in others else F.col(c) for c in rows.columns])
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Number each pitch's versions and tell until when each was current (``valid_to``, null for the latest).
+
+    Both follow from the stored versions, so one that arrives late falls into its place.
+    """
+    of_pitch = Window.partitionBy("pitch_uid").orderBy("received_at")
+    return versions.select("*", F.row_number().over(of_pitch).cast("int").alias("version"), F.lead("received_at").over(of_pitch).alias("valid_to"))
+
+
 def _digest(columns: list[str]) -> Column:
     """128 bits that stand for a row's content. Spark's hash passes over NULLs, so it is told where they are."""
     content = [*columns, *[F.isnull(c) for c in columns]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,9 +59,13 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "batterbox", name, uuid.uuid4().hex)
 
 
-def current_pitches(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of every pitch of a feed, from a standing table that takes in new files of the feed first."""
-    feed = read_pitches(spark, folder)
-    table = MergedTable(spark, standing_dir(spark, "current_pitches", feed), upsert_pitches)
+def merged_feed(spark: SparkSession, feed: DataFrame, name: str, reducer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The standing table ``name`` of a stored feed, which takes in new files of the feed first (see :class:`MergedTable`)."""
+    table = MergedTable(spark, standing_dir(spark, name, feed), reducer)
     table.merge_files(feed.inputFiles())
     return table.read()
+
+
+def current_pitches(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every pitch of a feed."""
+    return merged_feed(spark, read_pitches(spark, folder), "current_pitches", upsert_pitches)
