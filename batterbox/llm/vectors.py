@@ -4,6 +4,9 @@ Rows are dealt evenly to trees. With one more coordinate every vector of a tree
 inner product is the smallest distance, and distances obey the triangle inequality. A page of a tree holds its entries'
 distances to the page's pivot and the radii that cover what lies below. Pages are visited by their least possible
 distance; an entry whose stored distances already rule it out is never compared.
+
+Trees are searched in waves, each ``WAVE_GROWTH`` times as large as the one before. A query takes the last score of its
+ranking so far along as a bound, so it gets about as many new rows from each wave, however many trees there are.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from batterbox.sources.tables import read_table
 
 TREE_ROWS = 8192
 PAGE_ENTRIES = 64
+WAVE_GROWTH = 8
 _SLACK = 1e-6
 
 
@@ -68,12 +72,18 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
             "from_parent": from_parent, "leaf": leaf, "first": first, "last": last, "longest": np.sqrt(norms.max())}
 
 
-def search_tree(tree: dict[str, np.ndarray], query: np.ndarray, own: int | None, k: int) -> list[tuple[float, int]]:
-    """The ``k`` largest inner products (score, id) with ``query``, ties to the smaller id; ``own`` is not a candidate."""
+def search_tree(
+    tree: dict[str, np.ndarray], query: np.ndarray, own: int | None, k: int, bound: float = -np.inf
+) -> list[tuple[float, int]]:
+    """The ``k`` largest inner products (score, id) with ``query`` of at least ``bound``, ties to the smaller id.
+
+    ``own`` is not a candidate.
+    """
     vectors, longest = tree["vectors"], float(tree["longest"])
     square = float(query @ query) + longest**2
     slack = _SLACK * (longest + float(query @ query) ** 0.5 + 1)
-    scores, ids, reach = np.empty(0), np.empty(0, dtype=np.int64), np.inf
+    within = lambda score: max(0.0, square - 2 * score) ** 0.5 + slack
+    scores, ids, reach = np.empty(0), np.empty(0, dtype=np.int64), within(bound)
     away = lambda rows: np.sqrt(np.maximum(0, square - 2 * (vectors[rows] @ query)))
     heap = [(0.0, 0, float(away(tree["pivot"][:1])[0]))]
     while heap:
@@ -84,12 +94,13 @@ def search_tree(tree: dict[str, np.ndarray], query: np.ndarray, own: int | None,
         if tree["leaf"][page]:
             near = np.flatnonzero(np.abs(distance - tree["to_pivot"][entries]) <= reach) + entries.start
             near = near[tree["ids"][near] != own]
-            scores = np.concatenate([scores, vectors[near] @ query])
-            ids = np.concatenate([ids, tree["ids"][near]])
+            found = vectors[near] @ query
+            scores = np.concatenate([scores, found[found >= bound]])
+            ids = np.concatenate([ids, tree["ids"][near[found >= bound]]])
             best = np.lexsort((ids, -scores))[:k]
             scores, ids = scores[best], ids[best]
             if len(scores) == k:
-                reach = max(0.0, square - 2 * scores[-1]) ** 0.5 + slack
+                reach = within(scores[-1])
         else:
             near = np.flatnonzero(np.abs(distance - tree["from_parent"][entries]) - tree["radius"][entries] <= reach) + entries.start
             distances = away(tree["pivot"][near])
@@ -123,32 +134,49 @@ def build_trees(spark: SparkSession, vectors: DataFrame) -> DataFrame:
     return stored(spark, vectors.select("vec_id", "numbers").repartition(trees).mapInArrow(build, "tree binary"), "vectors/trees")
 
 
-def nearest(spark: SparkSession, trees: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """(query_id, rank, vec_id, score): for each of ``queries`` (vec_id, numbers) the ``k`` best rows of all trees.
+def _search_wave(spark: SparkSession, trees: list[str], queries: list[str], k: int) -> DataFrame:
+    """(query_id, vec_id, score): for each query (vec_id, numbers, bound) the ``k`` best rows of each tree that reach its bound.
 
-    A task searches one tree at a time and reads the queries in blocks, so neither side is ever whole in memory.
+    A task searches one tree and reads its queries in blocks. If there are fewer trees than files of queries, several tasks
+    share a tree and divide the files.
     """
-    files = stored(spark, queries.select("vec_id", "numbers"), "vectors/queries").inputFiles()
-
-    def blocks() -> Iterator[pa.RecordBatch]:
-        for name in files:
-            with reader(name) as file:
-                yield from pq.ParquetFile(file).iter_batches(4096)
+    shares = max(1, -(-len(queries) // len(trees)))
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data in (t.as_py() for batch in rows for t in batch.column(0)):
-            tree = dict(np.load(io.BytesIO(data)))
-            for block in blocks():
-                width = tree["vectors"].shape[1]
-                asked = _matrix(block.column(1), width)[:, :width]
-                found = [(q, rank, i, s) for q, v in zip(block.column(0).to_pylist(), asked)
-                         for rank, (s, i) in enumerate(search_tree(tree, v, q, k), 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(f[i]) for f in found], pa.int64()) for i in (0, 2, 3)], names=["query_id", "vec_id", "score"])
+        for number in (n for batch in rows for n in batch.column(0).to_pylist()):
+            share, at = divmod(number, len(trees))
+            with reader(trees[at]) as file:
+                found = pq.read_table(file, columns=["tree"]).column(0).to_pylist()
+            for tree in (dict(np.load(io.BytesIO(data))) for data in found):
+                for name in queries[share::shares]:
+                    with reader(name) as file:
+                        for block in pq.ParquetFile(file).iter_batches(4096, columns=["vec_id", "numbers", "bound"]):
+                            yield answers(tree, *block.columns)
+
+    def answers(tree: dict[str, np.ndarray], ids: pa.Array, numbers: pa.Array, bounds: pa.Array) -> pa.RecordBatch:
+        width = tree["vectors"].shape[1]
+        found = [(query, i, score) for query, vector, bound in zip(ids.to_pylist(), _matrix(numbers, width)[:, :width], bounds.to_pylist())
+                 for score, i in search_tree(tree, vector, query, k, -np.inf if bound is None else bound)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([int(f[i]) for f in found], pa.int64()) for i in range(3)], names=["query_id", "vec_id", "score"])
+
+    tasks = len(trees) * shares
+    return spark.range(0, tasks, 1, tasks).mapInArrow(search, "query_id long, vec_id long, score long")
+
 
-    found = trees.repartition(max(1, trees.count())).mapInArrow(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+def nearest(spark: SparkSession, trees: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """(query_id, rank, vec_id, score): for each of ``queries`` (vec_id, numbers) the ``k`` best rows of all trees."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    waiting, wave = trees.inputFiles(), 1
+    while waiting:
+        bounds = best.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+        queries = stored(spark, queries.select("vec_id", "numbers").join(bounds, "vec_id", "left"), "vectors/queries")
+        found = _search_wave(spark, waiting[:wave], queries.inputFiles(), k).unionByName(best.drop("rank"))
+        ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        best = stored(spark, ranked.select("query_id", "rank", "vec_id", "score"), "vectors/best")
+        waiting, wave = waiting[wave:], wave * WAVE_GROWTH
+    return best
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
@@ -160,8 +188,8 @@ def whole_numbers(vector: Column, scale: int = 1024) -> Column:
 def top_products(spark: SparkSession, embeddings: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     """The ``k`` best partners of each row whose vec_id is divisible by ``every``, among all other rows.
 
-    Exact repeats of a row count once, and rows without an id or a finite vector take no part. Scores are exact while
-    they are below 2**53.
+    Exact repeats of a row count once, and rows without an id or a finite vector take no part. Rows with one vec_id but
+    different vectors share a ranking, in which a partner may stand more than once. Scores are exact while they are below 2**53.
     """
     rows = embeddings.select("vec_id", whole_numbers(F.col("embedding")).alias("numbers")).filter(
         "vec_id is not null and numbers is not null").distinct()

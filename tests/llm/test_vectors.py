@@ -40,3 +40,20 @@ def test_best_partners_over_several_trees(spark, monkeypatch):
     assert found == sorted(r for q in (0, 100, 200, 300, 900) for r in _best(rows, q, 10))
     assert top_products(spark, table.limit(0)).count() == 0
     assert [tuple(r) for r in top_products(spark, table.filter("vec_id in (0, 1)")).collect()] == _best(rows[:2], 0, 10)
+
+
+def test_new_rows_of_a_query_hardly_grow_with_the_trees(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TREE_ROWS", 40)
+    found = []
+    search = vectors._search_wave
+
+    def counted(*args):
+        wave = search(*args).cache()
+        found.append(wave.count())
+        return wave
+
+    monkeypatch.setattr(vectors, "_search_wave", counted)
+    draw = np.random.default_rng(6)
+    rows = [(i, draw.normal(size=4).astype(np.float32).tolist()) for i in range(2400)]
+    top_products(spark, spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert len(found) == 3 and sum(found) < 24 * 10 * 20  # 24 queries; 60 trees without a bound would give 600 rows each
