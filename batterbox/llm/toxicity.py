@@ -39,7 +39,7 @@ _DROPPED = bytes(b for b in range(33, 256) if not (chr(b).isascii() and chr(b).i
 _LETTERS = np.zeros(256, dtype=np.int64)
 _LETTERS[97:123] = range(1, 27)
 _LETTERS[48:58] = 27
-_LETTERS[128:192] = 28 + np.arange(64) % 4
+_LETTERS[128:192] = range(28, 92)  # the last bytes of other scripts' letters, which tell letters of one script apart
 
 
 class Model(NamedTuple):
@@ -77,13 +77,13 @@ def subsequences(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
         for at in range(0, len(numbers), step):
             some = numbers[at : at + step]
             letters = _LETTERS[np.frombuffer(b"".join(words[n] for n in some), dtype=np.uint8).reshape(-1, length)]
-            code = (np.arange(len(some))[:, None] << 18) + (letters[:, i] << 13) + (letters[:, j] << 8) + (letters[:, k] << 3) + k - i
+            code = (np.arange(len(some))[:, None] << 24) + (letters[:, i] << 17) + (letters[:, j] << 10) + (letters[:, k] << 3) + k - i
             code = np.sort(code, axis=None)
             first = np.flatnonzero(np.diff(code >> 3, prepend=-1))
             found, total = code[first] >> 3, np.add.reduceat(_WEIGHTS[code & 7], first)
-            row = found >> 15
+            row = found >> 21
             norm = np.sqrt(np.bincount(row, weights=total**2))
-            yield np.array(some), row, found & 0x7FFF, total / norm[row]
+            yield np.array(some), row, found & 0x1FFFFF, total / norm[row]
 
 
 class Landmarks:
@@ -91,10 +91,14 @@ class Landmarks:
 
     def __init__(self, landmarks: Iterable[bytes], most: int = 300_000):
         self.words, self.most = list(landmarks), most
-        self.table = np.zeros((1 << 15, len(self.words)), dtype=np.float32)
-        for numbers, row, triple, weight in subsequences(self.words):
-            self.table[triple, numbers[row]] = weight
-        self.shared = self.table.any(axis=1)
+        parts = [(triple, numbers[row], weight) for numbers, row, triple, weight in subsequences(self.words)]
+        triples = np.unique(np.concatenate([p[0] for p in parts] or [np.empty(0, dtype=np.int64)]))
+        #: Row of the table for every triple; row 0 is for those in no landmark.
+        self.place = np.zeros(1 << 21, dtype=np.int32)
+        self.place[triples] = np.arange(1, len(triples) + 1)
+        self.table = np.zeros((len(triples) + 1, len(self.words)), dtype=np.float32)
+        for triple, landmark, weight in parts:
+            self.table[self.place[triple], landmark] = weight
         self.near: dict[bytes, np.ndarray] = {}
         self.far: set[bytes] = set()
 
@@ -102,13 +106,14 @@ class Landmarks:
         """A row for each word; rows without any similarity of ``least`` may be left at zero."""
         out = np.zeros((len(words), len(self.words)), dtype=np.float32)
         for numbers, row, triple, weight in subsequences(words):
-            keep = self.shared[triple]
+            place = self.place[triple]
+            keep = place > 0
             if least:  # what a word shares with all landmarks together bounds its similarity to each
                 keep &= np.bincount(row[keep], weights=weight[keep] ** 2, minlength=len(numbers))[row] >= (least - 1e-6) ** 2
-            row, triple, weight = row[keep], triple[keep], weight[keep].astype(np.float32)
+            row, place, weight = row[keep], place[keep], weight[keep].astype(np.float32)
             if len(row):
                 first = np.flatnonzero(np.diff(row, prepend=-1))
-                out[numbers[row[first]]] = np.add.reduceat(self.table[triple] * weight[:, None], first)
+                out[numbers[row[first]]] = np.add.reduceat(self.table[place] * weight[:, None], first)
         return out
 
     def texts(self, texts: list[str | None]) -> np.ndarray:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from batterbox.llm.toxicity import GAP, SPAN, TOXIC_SCORE, Landmarks, fit, held_out, score_texts, training_texts, without_toxic, words_of
+from batterbox.llm.toxicity import GAP, LEAST_LIKE, SPAN, TOXIC_SCORE, Landmarks, fit, held_out, score_texts, training_texts, without_toxic, words_of
 
 INSULTS = ("gromblefink", "snozzwit", "drubbernack")
 
@@ -39,6 +39,15 @@ def test_similarity_equals_the_kernel_written_out():
     assert found.tolist() == [pytest.approx([_similar(w, i) for i in INSULTS], abs=1e-5) for w in words]
 
 
+def test_unrelated_words_of_other_scripts_are_unlike():
+    draw = random.Random(5)
+    for first, last in ("ая", "αω"):
+        letters = [chr(c) for c in range(ord(first), ord(last) + 1)]
+        words = ["".join(draw.choices(letters, k=8)).encode() for _ in range(300)]
+        found = Landmarks([b for w in words[:20] for b in words_of(w.decode())]).similarity([b for w in words[20:] for b in words_of(w.decode())])
+        assert (found >= LEAST_LIKE).mean() < 0.001
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit(spark, spark.createDataFrame(list(_texts(1, 600)), "text string, toxic int"))
