@@ -22,7 +22,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.files import reader, writer
@@ -33,6 +33,8 @@ from batterbox.sources.tables import read_table
 #: Payloads below this are always stored, even if an equal one exists.
 SMALLEST_SHARED = 1000
 BLOCK_LINES = 512
+#: What a task looks up in the index, and how much it reads from archives. Rows that name records are too small to tell.
+TASK_SEARCHES, TASK_BYTES = 100_000, 64 << 20
 _PLAIN = "".join(map(chr, range(33, 127)))
 
 
@@ -177,6 +179,14 @@ def search(parts: list[Part], prefix: bytes) -> Iterator[list[bytes]]:
                 yield line.split(b"\t")
 
 
+def _dealt(places: DataFrame, work: Column, most: int, order: list[str]) -> DataFrame:
+    """``places`` sorted by ``order`` and divided among at least as many tasks as the cluster runs at once, each with ``most`` of ``work``."""
+    spark = places.sparkSession
+    places = stored(spark, places, "warc/places")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-(places.agg(F.sum(work)).first()[0] or 0) // most))
+    return places.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def find_captures(wanted: DataFrame, parts: list[Part]) -> DataFrame:
     """(key, file, offset, length) of the captures that ``wanted`` (url, page_id) names; without a page_id, all of the URL.
 
@@ -200,7 +210,7 @@ def find_captures(wanted: DataFrame, parts: list[Part]) -> DataFrame:
     every = F.lit("page_id" not in wanted.columns)
     page_id = F.lit(None).cast("long") if "page_id" not in wanted.columns else F.col("page_id")
     keys = wanted.select("url", page_id.alias("page_id"), every.alias("every")).mapInArrow(prefixes, "prefix string").distinct()
-    return keys.repartitionByRange("prefix").sortWithinPartitions("prefix").mapInArrow(
+    return _dealt(keys, F.lit(1), TASK_SEARCHES, ["prefix"]).mapInArrow(
         find, "key string, file string, offset long, length long")
 
 
@@ -223,7 +233,7 @@ def read_captures(captures: DataFrame, payloads: bool = True) -> DataFrame:
                     records.append(found if payloads else (*found[:3], None, *found[4:]))
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in records], k) for i, k in enumerate(kinds)], names=names)
 
-    return captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(
+    return _dealt(captures.select("file", "offset", "length"), F.col("length"), TASK_BYTES, ["file", "offset"]).mapInArrow(
         read, "page_id long, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
 
 
