@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Size of the map of pitches that have versions. With very many more such pitches it lets most rows through.
+MAP_BITS = 1 << 25
+
 
 def upsert_pitches(rows: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """One row per ``pitch_uid``: its version with the greatest ``received_at``.
@@ -51,6 +54,23 @@ def _digest(columns: list[str]) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *content).alias("a"), F.xxhash64(F.lit(2), *content).alias("b"))
 
 
+def _maybe_corrected(rows: DataFrame) -> DataFrame:
+    """All rows of pitches that have more than one version, and few others.
+
+    Digests tell which pitches have versions. They are marked in a map of ``MAP_BITS`` bits, which is sent to every task
+    whatever the size of the feed, so that the rows of all other pitches are dropped where they are read.
+    """
+    uid = F.xxhash64("pitch_uid")
+    versions = rows.select(uid.alias("_uid"), _digest(rows.columns).alias("_digest")).groupBy("_uid").agg(
+        F.min("_digest.a").alias("_low_a"), F.max("_digest.a").alias("_high_a"), F.min("_digest.b").alias("_low_b"), F.max("_digest.b").alias("_high_b"))
+    corrected = versions.filter("_low_a <> _high_a or _low_b <> _high_b").select(F.pmod("_uid", F.lit(MAP_BITS)).alias("_place"))
+    marked = corrected.groupBy(F.shiftright("_place", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_place & 63 as int))")).alias("_bits"))
+    placed = rows.withColumn("_place", F.pmod(uid, F.lit(MAP_BITS))).withColumn("_word", F.shiftright("_place", 6))
+    found = placed.join(F.broadcast(marked), "_word").filter("getbit(_bits, cast(_place & 63 as int)) = 1")
+    return found.select(*rows.columns)
+
+
 def duplicate_pitches(rows: DataFrame) -> DataFrame:
     """Rows delivered more than once unchanged (all columns equal, NULL equal to NULL), with their copies.
 
@@ -63,15 +83,13 @@ def duplicate_pitches(rows: DataFrame) -> DataFrame:
 def pitch_corrections(rows: DataFrame) -> DataFrame:
     """Pitches with two or more distinct versions, and the columns whose values changed between them.
 
-    Digests tell first which few pitches have versions at all; only their rows are then compared. Two groupings do
+    Only rows of pitches that seem to have versions are compared (see :func:`_maybe_corrected`). Two groupings do
     that: whole rows (exact repeats collapse map-side, and the exchange spreads a pitch's versions by their content),
     then versions per ``pitch_uid`` (again combined map-side, so each task ships one partial row per pitch).
     A column counts as changed when its versions differ, a NULL differing from a value.
     """
     columns = rows.columns
-    digests = rows.select(F.col("pitch_uid").alias("_uid"), _digest(columns).alias("_digest"))
-    corrected = digests.groupBy("_uid").agg(F.min("_digest").alias("_low"), F.max("_digest").alias("_high")).filter("_low <> _high")
-    distinct_rows = rows.join(corrected, F.col("pitch_uid").eqNullSafe(F.col("_uid")), "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = _maybe_corrected(rows).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     compared = sorted(c for c in columns if c not in ("pitch_uid", "received_at"))
     aggs = [
         F.count(F.lit(1)).alias("versions"),

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from batterbox.operators import feed as feed_operators
 from batterbox.operators.feed import duplicate_pitches, pitch_corrections, upsert_pitches
 from batterbox.sources.versioned import MergedTable, VersionedTable
 
@@ -87,3 +88,16 @@ def test_duplicates_and_corrections(spark):
     assert fixes["p1"]["changed_columns"] == ["exit_speed", "play_result"]
     assert (fixes["p1"]["versions"], fixes["p1"]["copies"]) == (2, 2)
     assert fixes["p3"]["changed_columns"] == ["play_result"]
+
+
+def test_corrections_drop_other_pitches_before_any_shuffle_of_whole_rows(spark, monkeypatch):
+    rows = feed(spark).union(feed(spark).filter("pitch_uid = 'p1'").selectExpr("null", "received_at", "play_result", "exit_speed"))
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in pitch_corrections(rows)._jdf.queryExecution().executedPlan().toString()
+        want = as_set(pitch_corrections(rows))
+        monkeypatch.setattr(feed_operators, "MAP_BITS", 1)  # a full map lets every pitch through
+        assert as_set(pitch_corrections(rows)) == want and {r[0] for r in want} == {None, "p1", "p3"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
