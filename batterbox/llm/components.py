@@ -16,8 +16,10 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     rounds grows with the logarithm of a component's size. Links that name a null end are ignored; no links give
     an empty table.
     """
-    links = links.filter("a is not null and b is not null and a <> b").select("a", "b")
-    links = stored(spark, links.union(links.select("b", "a")).distinct(), "components/links")
+    # Both directions come from one reading of the links: a second one may name other links for the same components.
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = links.filter("a is not null and b is not null and a <> b").select(F.inline(both)).distinct()
+    links = stored(spark, links, "components/links")
     parents = stored(
         spark,
         links.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), F.least("a", "low").alias("parent")),

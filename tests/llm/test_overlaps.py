@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batterbox.llm import overlaps
@@ -54,6 +55,24 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, rare, block):
     assert {i: (got[i], want[i]) for i in want if got.get(i) != want[i]} == {}
 
 
+def test_groups_do_not_depend_on_the_order_in_which_sets_arrive(spark, monkeypatch):
+    linked = overlaps._linked
+
+    def in_any_order(batches):
+        # On a cluster, rows of a cell come from several machines, in another order each time they are read.
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        random.SystemRandom().shuffle(rows)
+        rows.sort(key=lambda r: (r["cluster"], r["low"], r["high"]))
+        yield from linked(iter([pa.RecordBatch.from_pylist(rows)] if rows else []))
+
+    monkeypatch.setattr(overlaps, "_linked", in_any_order)
+    # Made up for the test: 40 groups of near copies, of two to five texts.
+    texts = [" ".join(f"w{group}x{i}" for i in range(60)) + f" end{copy}" for group in range(40) for copy in range(2 + group % 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.key: (r.n_shingles, r.component) for r in overlaps.overlapping(spark, docs).collect()}
+    assert got == brute(texts)
+
+
 def test_similar_sets_share_a_key():
     pick = random.Random(2)
     for _ in range(3000):
