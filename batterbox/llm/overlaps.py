@@ -263,7 +263,9 @@ def overlapping(spark: SparkSession, docs: DataFrame, key: str = "doc_id") -> Da
     others = F.expr("if(blocks = 1, array(0), array_except(sequence(0, blocks - 1), array(block)))")
     cells = members.withColumn("block", own).withColumn("other", F.explode(others)).select(
         "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "tokens")
-    links = cells.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high").mapInArrow(_linked, "a long, b long")
+    # Sorted by set too, so that a task that runs again names the same links.
+    sorted_cells = cells.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "set")
+    links = sorted_cells.mapInArrow(_linked, "a long, b long")
     groups = connected_components(spark, links).withColumnRenamed("node", "set")
     named = sets.join(groups, "set", "left").withColumn("group", F.coalesce("component", "set"))
     firsts = named.groupBy("group").agg(F.min("first").alias("least"), F.sum("copies").alias("members")).filter("members > 1")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import xxhash
 
 from batterbox.llm.components import connected_components
@@ -73,3 +74,16 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(900, 901), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(spark, links).collect()}
     assert got == {**{i: 0 for i in range(200)}, 900: 900, 901: 900}
+
+
+def test_components_of_large_groups_whose_links_change(spark):
+    def stars(batches):
+        # Each reading links the members of a group to another one of them.
+        for batch in batches:
+            for first in batch.column(0).to_pylist():
+                centre = first + random.SystemRandom().randrange(300)
+                yield pa.RecordBatch.from_pydict({"a": list(range(first, first + 300)), "b": [centre] * 300})
+
+    groups = spark.range(0, 3000, 300)
+    got = {r.node: r.component for r in connected_components(spark, groups.mapInArrow(stars, "a long, b long")).collect()}
+    assert got == {i: i // 300 * 300 for i in range(3000)}
