pitch_run_values: go through half innings once

Symptom: The job shuffled and sorted all pitches by half inning twice, once for the expected runs and once for the values, and read them twice more for the roster.
Evidence: Over 1,245,254 pitch rows the plan had two windows over 1,231,708 pitches each, 6,172,086 rows read and 707 MB shuffled.
Fix: The counts of moves between states now also hold the batter's team. They are stored once, and expectations, values and roster are read from them.
Effect: at 1 GB of input CPU 976 -> 832 s, shuffle 7.16 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.07 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3696 -> 3082 s, shuffle 43.25 -> 32.16 GB, spill 0.00 -> 0.00 GB, read 18.24 -> 12.53 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 960 -> 789 s, shuffle 7.16 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.07 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -15,27 +15,33 @@ def state_moves(current: DataFrame) -> DataFrame:
     """How often each batter's pitches of a type lead from one state to the next, with runs scored at once and until the end.
 
     A state is outs, balls and strikes before a pitch; ``after`` is null at the end of a half inning. Half inning windows
-    are small, and all that follows works on these counts instead of on pitches.
+    are small, and all that follows works on these counts instead of on pitches. ``batter_team`` is kept to tell the roster.
     """
     half = Window.partitionBy("game_uid", "inning", "top_bottom").orderBy("pitch_no", "pitch_uid")
-    runs = F.coalesce("runs_scored", F.lit(0))
-    each = current.select(
-        "batter", "pitch_type", F.struct(*_STATE).alias("before"), F.lead(F.struct(*_STATE)).over(half).alias("after"), runs.alias("runs"),
-        F.sum(runs).over(half.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("rest"))
-    return each.groupBy("batter", "pitch_type", "before", "after").agg(
+    who = ("batter", "batter_team", "pitch_type")
+    placed = current.select(
+        *who, "game_uid", "inning", "top_bottom", "pitch_no", "pitch_uid", F.struct(*_STATE).alias("before"),
+        F.coalesce("runs_scored", F.lit(0)).alias("runs"))
+    each = placed.select(
+        *who, "before", F.lead("before").over(half).alias("after"), "runs",
+        F.sum("runs").over(half.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("rest"))
+    return each.groupBy(*who, "before", "after").agg(
         F.count(F.lit(1)).alias("pitches"), F.sum("runs").alias("runs"), F.sum("rest").alias("rest"))
 
 
-def pitch_run_values(current: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def pitch_run_values(current: DataFrame, cfg: ReportConfig = DEFAULT, moves: DataFrame | None = None) -> DataFrame:
     """Pitches and their total run value per rostered batter and pitch type; above 0 favours the batter.
 
     A pitch is worth its runs plus what the next state promises minus what its own state promised. Expectations come
     from every pitch of ``current`` (one row per pitch), untagged ones included.
+
+    The moves are needed for the expectations, for the values and for the roster. ``moves`` is the stored result of
+    :func:`state_moves`, if there is one; then ``current`` is not read again.
     """
-    moves = state_moves(current)
+    feed, moves = (current, state_moves(current)) if moves is None else (moves, moves)
     expected = moves.groupBy("before").agg((F.sum("rest") / F.sum("pitches")).alias("runs_ahead"))
     ahead = lambda name: expected.select(F.col("before").alias(f"_{name}"), F.col("runs_ahead").alias(f"ahead_{name}"))
-    rostered = restrict_to_roster(clean_pitches(moves), feed_team_roster(current, cfg), cfg)
+    rostered = restrict_to_roster(clean_pitches(moves), feed_team_roster(feed, cfg), cfg)
     valued = rostered.join(ahead("before"), F.col("before") == F.col("_before")).join(
         ahead("after"), F.col("after") == F.col("_after"), "left")
     value = F.col("runs") + F.col("pitches") * (F.coalesce("ahead_after", F.lit(0.0)) - F.col("ahead_before"))

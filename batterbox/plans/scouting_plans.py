@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from batterbox.config import DEFAULT, PITCH_COLUMNS, ReportConfig
 from batterbox.operators import feed, run_values, standings
 from batterbox.plans import sql_text as S
-from batterbox.plans.common import current_pitches, load_clean, merged_feed
+from batterbox.plans.common import current_pitches, fresh_output_dir, load_clean, merged_feed
 from batterbox.sources.tables import read_pitches
 
 
@@ -35,7 +35,10 @@ SELECT batter, stat, value, compared, {S.rnd('100.0e0 * ((worse + same / 2.0e0)
 
 def pitch_run_values_job(spark: SparkSession, folder: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Run value of what each batter of the team sees, by pitch type."""
-    return run_values.pitch_run_values(current_pitches(spark, folder), cfg)
+    current, target = current_pitches(spark, folder), fresh_output_dir(spark, "state_moves")
+    moves = run_values.state_moves(current)
+    moves.write.parquet(target)
+    return run_values.pitch_run_values(current, cfg, spark.read.schema(moves.schema).parquet(target))
 
 
 PITCH_RUN_VALUES_SQL = f"""WITH {S.clean_cte(source='current_pitches')},

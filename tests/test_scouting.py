@@ -9,6 +9,7 @@ import pytest
 from batterbox.operators.feed import pitch_versions, upsert_pitches, version_history
 from batterbox.operators.run_values import pitch_run_values
 from batterbox.operators.standings import percentile_ranks
+from batterbox.plans.scouting_plans import pitch_run_values_job
 from batterbox.sources.versioned import MergedTable
 
 COLUMNS = {
@@ -53,6 +54,20 @@ def test_run_values_add_up_to_the_runs_of_a_half_inning(spark):
     }
 
 
+def test_run_values_go_through_half_innings_once(spark, scratch_dir):
+    rows = [
+        {}, {"balls": 1, "batter_team": "HLC_OWL", "runs_scored": 1}, {"batter": None}, {"batter": "NA"}, {"batter_team": None, "outs": None},
+        {"batter": "Owl, Di", "batter_team": "HLC_OWL"}, {"batter": "Roe, Jo", "pitch_type": "Undefined"}, {"inning": 2, "pitch_type": None},
+        {"inning": 2, "batter": "Roe, Jo", "batter_team": "HLC_OWL", "runs_scored": 2}, {"inning": 2, "pitch_type": "", "top_bottom": None},
+    ]
+    feed = pitches(spark, rows)
+    feed.union(feed).write.parquet(f"{scratch_dir}/pitches.parquet")
+    got = pitch_run_values_job(spark, scratch_dir)
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, pitch_run_values(feed).collect()))
+    assert {(r.batter, r.pitch_type, r.pitches) for r in got.collect()} == {("Moe, Al", "Fastball", 3), ("Moe, Al", "", 1)}
+
+
 def test_history_takes_late_versions_and_repeated_batches(spark, scratch_dir):
     at = lambda day: dt.datetime(2026, 3, day, 12)
     first, late, last = ({"pitch_uid": "a", "pitch_no": 1, "received_at": at(d), "play_result": r} for d, r in ((1, "Out"), (2, "Out"), (5, "Single")))
