@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -95,9 +95,13 @@ def zone_state(feed: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
 
 
 def zone_share_from_state(state: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    rostered = state.groupBy("batter").agg(F.max("_rostered").alias("_r")).filter(F.col("_r") == 1).select("batter")
-    cells = state.filter(F.col("_cell").isNotNull()).join(rostered, "batter", "left_semi")
-    return zone_share_from_cells(rostered, cells, cfg)
+    """Share grids of the rostered batters from :func:`zone_state` rows, which are read once.
+
+    A second reading would update the stream's state again. A batter has a row for each hand and cell and one more at most,
+    so the window is small; the grids are then counted where it leaves the rows.
+    """
+    flagged = state.withColumn("_r", F.max("_rostered").over(Window.partitionBy("batter")))
+    return zone_share_from_cells(flagged.filter(F.col("_r") == 1), cfg)
 
 
 def game_count_updates(feed: DataFrame, allowed_lateness: str | None = None) -> DataFrame:

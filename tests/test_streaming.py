@@ -69,6 +69,20 @@ def test_zone_share_stream_equals_batch(spark, scratch_dir):
     assert rows_of(live.read_snapshot(spark, paths.output)) == rows_of(want)
 
 
+def test_zone_share_reads_the_state_once(spark):
+    odd = [{"batter": None}, {"batter": "NA"}, {"pitcher_throws": None}, {"pitcher_throws": "Undefined"}, {"plate_side": None}, {"batter_team": None}]
+    usual = {"batter": "Doe, Alex", "batter_team": "OWL_TST", "pitcher_throws": "Left", "pitch_type": "Slider", "pitch_call": "BallCalled",
+             "plate_side": 0.1, "plate_height": 2.5}
+    unseen = {"batter": "New, Kit", "plate_height": None}  # made up: on the roster, but none of their pitches can be placed
+    more = spark.createDataFrame([tuple((usual | row).get(c) for c in batch(spark, 0, 1).columns) for row in [*odd, unseen]], SCHEMA)
+    rows = batch(spark, 0, 60).union(more).union(more)
+    got = live.zone_share_from_state(live.zone_state(rows, CFG), CFG)
+    once = live.zone_state(rows, CFG)._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD")
+    assert got._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == once
+    assert rows_of(got) == rows_of(zone_share(roster_pitches(clean_pitches(rows), CFG), cfg=CFG))
+    assert {r.pitches for r in got.filter("batter = 'New, Kit'").collect()} == {0}
+
+
 def test_game_counts_take_late_rows(spark, scratch_dir):
     feed_dir = f"{scratch_dir}/feed"
     parts = [batch(spark, 0, 30), batch(spark, 30, 30)]
