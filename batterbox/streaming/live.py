@@ -97,8 +97,8 @@ def zone_state(feed: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
 def zone_share_from_state(state: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Share grids of the rostered batters from :func:`zone_state` rows, which are read once.
 
-    A second reading would update the stream's state again. A batter has a row for each hand and cell and one more at most,
-    so the window is small; the grids are then counted where it leaves the rows.
+    A batter has a row for each hand and cell and one more at most, so the window is small; the grids are then counted where
+    it leaves the rows.
     """
     flagged = state.withColumn("_r", F.max("_rostered").over(Window.partitionBy("batter")))
     return zone_share_from_cells(flagged.filter(F.col("_r") == 1), cfg)
@@ -114,7 +114,7 @@ def game_count_updates(feed: DataFrame, allowed_lateness: str | None = None) ->
 
 def _snapshot_sink(table: VersionedTable, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the result reads it several times; the state is updated once
+        batch.persist()  # a later reading doesn't update the state again; readings side by side would, so a result reads it once
         try:
             table.write(finish(batch), version=int(batch_id) + 1)
             table.retire(KEPT_SNAPSHOTS)
